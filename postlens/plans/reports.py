@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ BILINGUAL = "Bilingual"
 PERIOD_2015_2017 = ("2015-01-01", "2017-12-31")
 
 
-def _sum_posts() -> F.Column:
+def _sum_posts() -> Column:
     return F.coalesce(F.sum("num_tweets"), F.lit(0)).cast("bigint").alias("num_tweets")
 
 
@@ -322,6 +322,8 @@ def descriptive_report(days: DataFrame) -> DataFrame:
 
     def rows(df: DataFrame, section: str, segment=None, language=None, date=None, value=None, detail=None):
         def lit_or(c, t):
+            if isinstance(c, Column):
+                return c.cast(t)
             return F.col(c).cast(t) if isinstance(c, str) else F.lit(c).cast(t)
 
         return df.select(
@@ -334,14 +336,14 @@ def descriptive_report(days: DataFrame) -> DataFrame:
         )
 
     daily = rows(daily_volume_by_language(days), "daily_volume", None, "tweet_language", "date", "num_tweets")
-    peak = rows(peak_daily_volume(days), "peak_daily_volume", None, "ru", None, "max_daily_tweets")
+    peak = rows(peak_daily_volume(days), "peak_daily_volume", None, F.lit("ru"), None, "max_daily_tweets")
     bil = bilingual_summary(days)
     bil_posts = rows(bil, "bilingual_posts", "bilingual_account", "language", None, "posts")
     bil_accts = rows(bil, "bilingual_accounts", "bilingual_account", "language", None, "accounts")
     bil_daily = rows(
-        bilingual_daily_volume(days, PERIOD_2015_2017), "bilingual_daily_volume", BILINGUAL, "tweet_language", "date", "num_tweets"
+        bilingual_daily_volume(days, PERIOD_2015_2017), "bilingual_daily_volume", F.lit(BILINGUAL), "tweet_language", "date", "num_tweets"
     )
-    band_daily = rows(band_daily_volume(days), "band_daily_volume", "follower_strata", "en", "date", "num_tweets")
+    band_daily = rows(band_daily_volume(days), "band_daily_volume", "follower_strata", F.lit("en"), "date", "num_tweets")
     corr = rows(
         follower_interaction_correlation(days).withColumn("n", F.col("n").cast("string")),
         "correlation", None, None, None, "r", "n",
@@ -349,7 +351,7 @@ def descriptive_report(days: DataFrame) -> DataFrame:
     top = top_account_day(days).withColumn(
         "_detail", F.concat_ws("\n", F.col("user_name"), F.col("comb_text"))
     )
-    top_rows = rows(top, "top_account_day", "user_name", "en", "date", "num_interactions", "_detail")
+    top_rows = rows(top, "top_account_day", "user_name", F.lit("en"), "date", "num_interactions", "_detail")
     out = daily
     for part in (peak, bil_posts, bil_accts, bil_daily, band_daily, corr, top_rows):
         out = out.unionByName(part)
