@@ -260,165 +260,168 @@ def _quantile_rows(source_where: str, probs: list[tuple[str, float]]) -> str:
     return COMBINED + rows
 
 
-def all_queries() -> dict[str, str]:
-    """Reference SQL by query name."""
-    q: dict[str, str] = {}
-    q["typed_posts"] = _with(TYPED_CTE) + f"SELECT {TYPED_COLS} FROM typed"
-    q["clean_posts"] = PIPELINE + f"SELECT {CLEAN_COLS} FROM clean WHERE batch = 'original'"
-    q["account_aliases"] = PIPELINE + (
-        "SELECT user_screen_name, alias AS user_name FROM batch_aliases WHERE batch = 'original'"
-    )
-    q["account_languages"] = PIPELINE + (
-        "SELECT user_name, bilingual_account FROM batch_flags WHERE batch = 'original'"
-    )
-    q["account_day_rollup"] = PIPELINE + (
-        "SELECT " + ROLLUP_COLS + " FROM (" + _rollup_select("clean WHERE batch = 'original'") + ")"
-    )
-    q["clean_original_archive"] = q["account_day_rollup"]
-    q["clean_new_releases"] = PIPELINE + (
-        "SELECT " + ROLLUP_COLS + " FROM (" + _rollup_select("clean WHERE batch = 'new'") + ")"
-    )
-    q["account_day_rollup_strict_mean"] = PIPELINE + (
-        f"SELECT {ROLLUP_COLS} FROM ("
-        + _rollup_select(
-            "clean WHERE batch = 'original'",
-            follower="CASE WHEN count(follower_count) = count(*) THEN avg(follower_count) END",
-        )
-        + ")"
+# Reference SQL of each query, one constant per query.
+
+TYPED_POSTS_SQL = _with(TYPED_CTE) + f"SELECT {TYPED_COLS} FROM typed"
+CLEAN_POSTS_SQL = PIPELINE + f"SELECT {CLEAN_COLS} FROM clean WHERE batch = 'original'"
+ACCOUNT_ALIASES_SQL = PIPELINE + (
+    "SELECT user_screen_name, alias AS user_name FROM batch_aliases WHERE batch = 'original'"
+)
+ACCOUNT_LANGUAGES_SQL = PIPELINE + (
+    "SELECT user_name, bilingual_account FROM batch_flags WHERE batch = 'original'"
+)
+ACCOUNT_DAY_ROLLUP_SQL = PIPELINE + (
+    "SELECT " + ROLLUP_COLS + " FROM (" + _rollup_select("clean WHERE batch = 'original'") + ")"
+)
+CLEAN_ORIGINAL_ARCHIVE_SQL = ACCOUNT_DAY_ROLLUP_SQL
+CLEAN_NEW_RELEASES_SQL = PIPELINE + (
+    "SELECT " + ROLLUP_COLS + " FROM (" + _rollup_select("clean WHERE batch = 'new'") + ")"
+)
+ACCOUNT_DAY_ROLLUP_STRICT_MEAN_SQL = PIPELINE + (
+    f"SELECT {ROLLUP_COLS} FROM ("
+    + _rollup_select(
+        "clean WHERE batch = 'original'",
+        follower="CASE WHEN count(follower_count) = count(*) THEN avg(follower_count) END",
     )
-    q["batch_total_interactions"] = PIPELINE + (
-        f"SELECT {ROLLUP_COLS} FROM ("
-        + _rollup_select(
-            "clean WHERE batch = 'original'",
-            interactions="count(*) * (SELECT coalesce(sum(tot_interactions), 0) FROM kept WHERE batch = 'original')",
-        )
-        + ")"
+    + ")"
+)
+BATCH_TOTAL_INTERACTIONS_SQL = PIPELINE + (
+    f"SELECT {ROLLUP_COLS} FROM ("
+    + _rollup_select(
+        "clean WHERE batch = 'original'",
+        interactions="count(*) * (SELECT coalesce(sum(tot_interactions), 0) FROM kept WHERE batch = 'original')",
     )
-    q["reply_missing_rate"] = PIPELINE + """SELECT user_screen_name AS user_id, count(*) AS count,
+    + ")"
+)
+REPLY_MISSING_RATE_SQL = PIPELINE + """SELECT user_screen_name AS user_id, count(*) AS count,
   count(*) FILTER (WHERE reply_count IS NULL) AS missing,
   round_even(100.0 * count(*) FILTER (WHERE reply_count IS NULL) / count(*), 2) AS missing_per
 FROM kept WHERE batch = 'original' GROUP BY user_screen_name"""
-    q["account_type_counts"] = PIPELINE + """SELECT user_name_type,
+ACCOUNT_TYPE_COUNTS_SQL = PIPELINE + """SELECT user_name_type,
   count(DISTINCT user_screen_name) + max(CASE WHEN user_screen_name IS NULL THEN 1 ELSE 0 END) AS accounts
 FROM kept GROUP BY user_name_type"""
-    audited = [
-        ("follower_count", "count"), ("quote_count", "count"), ("reply_count", "count"),
-        ("like_count", "count"), ("retweet_count", "count"), ("account_creation_date", "date"),
-        ("tweet_time", "time"), ("tweet_language", "lang"),
-    ]
-
-    def invalid(c: str, kind: str) -> str:
-        if kind == "count":
-            return f"TRY_CAST(trim({c}) AS BIGINT) IS NULL OR NOT regexp_full_match(trim({c}), '-?[0-9]+')"
-        if kind == "date":
-            return (
-                f"NOT regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST({c} AS DATE) IS NULL"
-            )
-        if kind == "time":
-            return (
-                f"TRY_CAST(nullif(regexp_extract({c}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}})', 1), '')"
-                " AS TIMESTAMP) IS NULL"
-            )
-        return f"coalesce({c} NOT IN ('en', 'ru'), true)"
-
-    parts = []
-    for c, kind in audited:
-        missing = f"({c} IS NULL OR trim({c}) IN ('', 'NA'))"
-        parts.append(
-            f"SELECT source_file, '{c}' AS column_name, count(*) AS rows, "
-            f"count(*) FILTER (WHERE {missing}) AS missing, "
-            f"count(*) FILTER (WHERE NOT {missing} AND ({invalid(c, kind)})) AS invalid "
-            "FROM posts_raw GROUP BY source_file"
+_AUDITED = [
+    ("follower_count", "count"), ("quote_count", "count"), ("reply_count", "count"),
+    ("like_count", "count"), ("retweet_count", "count"), ("account_creation_date", "date"),
+    ("tweet_time", "time"), ("tweet_language", "lang"),
+]
+
+
+def _invalid(c: str, kind: str) -> str:
+    if kind == "count":
+        return f"TRY_CAST(trim({c}) AS BIGINT) IS NULL OR NOT regexp_full_match(trim({c}), '-?[0-9]+')"
+    if kind == "date":
+        return (
+            f"NOT regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST({c} AS DATE) IS NULL"
+        )
+    if kind == "time":
+        return (
+            f"TRY_CAST(nullif(regexp_extract({c}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}})', 1), '')"
+            " AS TIMESTAMP) IS NULL"
         )
-    q["raw_value_audit"] = "\nUNION ALL\n".join(parts)
-    q["release_labels"] = _with(CSV_PARSED_CTE) + """, files AS (
+    return f"coalesce({c} NOT IN ('en', 'ru'), true)"
+
+
+
+def _audit_part(c: str, kind: str) -> str:
+    missing = f"({c} IS NULL OR trim({c}) IN ('', 'NA'))"
+    return (
+        f"SELECT source_file, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {missing}) AS missing, "
+        f"count(*) FILTER (WHERE NOT {missing} AND ({_invalid(c, kind)})) AS invalid "
+        "FROM posts_raw GROUP BY source_file"
+    )
+
+
+RAW_VALUE_AUDIT_SQL = "\nUNION ALL\n".join(_audit_part(c, kind) for c, kind in _AUDITED)
+RELEASE_LABELS_SQL = _with(CSV_PARSED_CTE) + """, files AS (
   SELECT source_file AS file_name, count(*) AS records FROM posts_raw GROUP BY ALL
   UNION ALL SELECT source_file, count(*) FROM csv_ok GROUP BY ALL)
 SELECT file_name,
   regexp_replace(regexp_replace(file_name, '^hashed_', ''), '_tweets_csv_hashed(_[0-9]+)?\\.csv$', '') AS dataset,
   CAST(sum(records) AS BIGINT) AS records
 FROM files GROUP BY file_name"""
-    q["language_mix_by_dataset"] = """SELECT f.dataset, p.tweet_language,
+LANGUAGE_MIX_BY_DATASET_SQL = """SELECT f.dataset, p.tweet_language,
   coalesce(p.tweet_language IN ('en', 'ru'), false) AS kept, count(*) AS records
 FROM posts_raw p LEFT JOIN release_files f ON f.file_name = p.source_file GROUP BY ALL"""
-    q["repeated_post_audit"] = """SELECT tweetid, count(*) AS rows, count(DISTINCT source_file) AS files,
+REPEATED_POST_AUDIT_SQL = """SELECT tweetid, count(*) AS rows, count(DISTINCT source_file) AS files,
   count(*) - count(DISTINCT (source_file, line_no)) AS exact_repeats
 FROM posts_raw GROUP BY tweetid HAVING count(*) > 1"""
-    q["ingest_csv_releases"] = _with(CSV_PARSED_CTE) + (
-        "SELECT tweetid, source_file, line_no, " + ", ".join(POST_COLUMNS) + " FROM csv_ok"
-    )
-    q["stream_csv_release_ingest"] = _with(CSV_PARSED_CTE) + (
-        "SELECT tweetid, source_file, line_no, user_screen_name, tweet_language, tweet_text, tweet_time FROM csv_ok"
-    )
-    combined_cols = ROLLUP_COLS + ", quarter, follower_strata"
-    q["merge_releases"] = COMBINED + f"SELECT {combined_cols} FROM combined"
-    q["export_combined_deidentified"] = COMBINED + (
-        "SELECT * EXCLUDE (user_screen_name) FROM combined"
-    )
-    q["global_aliases"] = COMBINED + "SELECT user_screen_name, user_name FROM global_aliases"
-    q["shared_accounts"] = PIPELINE + """SELECT user_screen_name FROM kept WHERE batch = 'original'
+INGEST_CSV_RELEASES_SQL = _with(CSV_PARSED_CTE) + (
+    "SELECT tweetid, source_file, line_no, " + ", ".join(POST_COLUMNS) + " FROM csv_ok"
+)
+STREAM_CSV_RELEASE_INGEST_SQL = _with(CSV_PARSED_CTE) + (
+    "SELECT tweetid, source_file, line_no, user_screen_name, tweet_language, tweet_text, tweet_time FROM csv_ok"
+)
+_COMBINED_COLS = ROLLUP_COLS + ", quarter, follower_strata"
+MERGE_RELEASES_SQL = COMBINED + f"SELECT {_COMBINED_COLS} FROM combined"
+EXPORT_COMBINED_DEIDENTIFIED_SQL = COMBINED + (
+    "SELECT * EXCLUDE (user_screen_name) FROM combined"
+)
+GLOBAL_ALIASES_SQL = COMBINED + "SELECT user_screen_name, user_name FROM global_aliases"
+SHARED_ACCOUNTS_SQL = PIPELINE + """SELECT user_screen_name FROM kept WHERE batch = 'original'
 INTERSECT SELECT user_screen_name FROM kept WHERE batch = 'new'"""
-    q["account_dates"] = PIPELINE + (
-        "SELECT user_screen_name, account_creation_date, date, batch AS dataset FROM kept"
-    )
-    q["assign_strata"] = COMBINED + """SELECT c.user_name, c.user_screen_name, c.date, c.tweet_language, c.bilingual_account,
+ACCOUNT_DATES_SQL = PIPELINE + (
+    "SELECT user_screen_name, account_creation_date, date, batch AS dataset FROM kept"
+)
+ASSIGN_STRATA_SQL = COMBINED + """SELECT c.user_name, c.user_screen_name, c.date, c.tweet_language, c.bilingual_account,
   c.user_reported_location, c.dataset, c.quarter, c.follower_strata, b.band_pos
 FROM combined c LEFT JOIN follower_bands b ON b.label = c.follower_strata"""
-    q["band_sizes"] = COMBINED + """SELECT b.band_pos, c.follower_strata, count(*) AS n
+BAND_SIZES_SQL = COMBINED + """SELECT b.band_pos, c.follower_strata, count(*) AS n
 FROM combined c LEFT JOIN follower_bands b ON b.label = c.follower_strata GROUP BY ALL"""
-    q["language_sizes"] = COMBINED + "SELECT tweet_language, count(*) AS n FROM combined GROUP BY ALL"
-    q["first_post_per_account"] = PIPELINE + """SELECT user_screen_name, source_file, line_no, user_name_type, tweet_language,
+LANGUAGE_SIZES_SQL = COMBINED + "SELECT tweet_language, count(*) AS n FROM combined GROUP BY ALL"
+FIRST_POST_PER_ACCOUNT_SQL = PIPELINE + """SELECT user_screen_name, source_file, line_no, user_name_type, tweet_language,
   date_time, tweet_text
 FROM (SELECT *, row_number() OVER (PARTITION BY user_screen_name ORDER BY source_file, line_no) AS r
-      FROM kept WHERE batch = 'original') WHERE r = 1"""
-    q["bilingual_summary"] = COMBINED + """SELECT bilingual_account,
+  FROM kept WHERE batch = 'original') WHERE r = 1"""
+BILINGUAL_SUMMARY_SQL = COMBINED + """SELECT bilingual_account,
   CASE tweet_language WHEN 'en' THEN 'English' WHEN 'ru' THEN 'Russian' ELSE tweet_language END AS language,
   CAST(sum(num_tweets) AS BIGINT) AS posts, count(DISTINCT user_name) AS accounts
 FROM combined GROUP BY bilingual_account, tweet_language"""
-    q["bilingual_daily_volume"] = COMBINED + """SELECT tweet_language, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets
+BILINGUAL_DAILY_VOLUME_SQL = COMBINED + """SELECT tweet_language, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets
 FROM combined WHERE bilingual_account = 'Bilingual' GROUP BY ALL"""
-    q["bilingual_daily_volume_2015_2017"] = COMBINED + """SELECT tweet_language, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets
+BILINGUAL_DAILY_VOLUME_2015_2017_SQL = COMBINED + """SELECT tweet_language, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets
 FROM combined WHERE bilingual_account = 'Bilingual' AND date BETWEEN DATE '2015-01-01' AND DATE '2017-12-31'
 GROUP BY ALL"""
-    q["band_daily_volume_en"] = COMBINED + """SELECT follower_strata, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets
+BAND_DAILY_VOLUME_EN_SQL = COMBINED + """SELECT follower_strata, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets
 FROM combined WHERE tweet_language = 'en' GROUP BY ALL"""
-    q["follower_interaction_points"] = COMBINED + (
-        "SELECT follower_count, num_interactions, tweet_language FROM combined"
-    )
-    corr = """SELECT count(*) FILTER (WHERE follower_count IS NOT NULL AND {y} IS NOT NULL) AS n,
+FOLLOWER_INTERACTION_POINTS_SQL = COMBINED + (
+    "SELECT follower_count, num_interactions, tweet_language FROM combined"
+)
+_CORRELATION = """SELECT count(*) FILTER (WHERE follower_count IS NOT NULL AND {y} IS NOT NULL) AS n,
   CASE WHEN regr_sxx({y}, follower_count) > 0 AND regr_syy({y}, follower_count) > 0
-    THEN regr_sxy({y}, follower_count) / sqrt(regr_sxx({y}, follower_count) * regr_syy({y}, follower_count)) END AS r
+THEN regr_sxy({y}, follower_count) / sqrt(regr_sxx({y}, follower_count) * regr_syy({y}, follower_count)) END AS r
 FROM {src}"""
-    q["follower_interaction_correlation"] = COMBINED + corr.format(y="num_interactions", src="combined")
-    q["follower_interaction_correlation_literal"] = COMBINED + corr.format(
-        y="lit",
-        src="""(SELECT c.follower_count, c.num_tweets * (SELECT coalesce(sum(tot_interactions), 0) FROM kept k
-               WHERE k.batch = CASE WHEN c.dataset = 'original' THEN 'original' ELSE 'new' END) AS lit FROM combined c)""",
-    )
-    q["top_account_day"] = COMBINED + """SELECT user_name, num_interactions, follower_count, date, comb_text FROM combined
+FOLLOWER_INTERACTION_CORRELATION_SQL = COMBINED + _CORRELATION.format(y="num_interactions", src="combined")
+FOLLOWER_INTERACTION_CORRELATION_LITERAL_SQL = COMBINED + _CORRELATION.format(
+    y="lit",
+    src="""(SELECT c.follower_count, c.num_tweets * (SELECT coalesce(sum(tot_interactions), 0) FROM kept k
+           WHERE k.batch = CASE WHEN c.dataset = 'original' THEN 'original' ELSE 'new' END) AS lit FROM combined c)""",
+)
+TOP_ACCOUNT_DAY_SQL = COMBINED + """SELECT user_name, num_interactions, follower_count, date, comb_text FROM combined
 WHERE tweet_language = 'en'
 ORDER BY num_interactions DESC NULLS LAST, user_name ASC NULLS LAST, user_screen_name ASC NULLS LAST,
   date ASC NULLS LAST, bilingual_account ASC NULLS LAST, user_reported_location ASC NULLS LAST, dataset ASC NULLS LAST
 LIMIT 1"""
-    q["sample_size_plan"] = COMBINED + """SELECT quarter, follower_strata, count(*) AS n,
+SAMPLE_SIZE_PLAN_SQL = COMBINED + """SELECT quarter, follower_strata, count(*) AS n,
   count(*) FILTER (WHERE tweet_language = 'en') AS n_en, count(*) FILTER (WHERE tweet_language = 'ru') AS n_ru,
   CAST(floor(count(*) * 0.1::DOUBLE) AS BIGINT) AS size_all,
   CAST(floor(count(*) FILTER (WHERE tweet_language = 'en') * 0.25::DOUBLE) AS BIGINT) AS size_en,
   CAST(floor(count(*) FILTER (WHERE tweet_language = 'ru') * 0.1::DOUBLE) AS BIGINT) AS size_ru
 FROM combined GROUP BY ALL"""
-    q["daily_volume"] = COMBINED + "SELECT date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets FROM combined GROUP BY ALL"
-    q["daily_volume_by_language"] = COMBINED + (
-        "SELECT tweet_language, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets FROM combined GROUP BY ALL"
-    )
-    q["peak_daily_volume"] = COMBINED + """, daily AS (SELECT date, sum(num_tweets) AS n FROM combined WHERE tweet_language = 'ru' GROUP BY ALL)
+DAILY_VOLUME_SQL = COMBINED + "SELECT date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets FROM combined GROUP BY ALL"
+DAILY_VOLUME_BY_LANGUAGE_SQL = COMBINED + (
+    "SELECT tweet_language, date, CAST(sum(num_tweets) AS BIGINT) AS num_tweets FROM combined GROUP BY ALL"
+)
+PEAK_DAILY_VOLUME_SQL = COMBINED + """, daily AS (SELECT date, sum(num_tweets) AS n FROM combined WHERE tweet_language = 'ru' GROUP BY ALL)
 SELECT CAST(max(n) AS BIGINT) AS max_daily_tweets, CAST(round_even(max(n), -4) AS BIGINT) AS rounded FROM daily"""
-    q["daily_volume_stats"] = _daily_stats()
-    q["follower_summary"] = COMBINED + """SELECT CAST(min(follower_count) AS DOUBLE) AS min,
+DAILY_VOLUME_STATS_SQL = _daily_stats()
+FOLLOWER_SUMMARY_SQL = COMBINED + """SELECT CAST(min(follower_count) AS DOUBLE) AS min,
   quantile_cont(follower_count, 0.25) AS q1, quantile_cont(follower_count, 0.5) AS median,
   avg(follower_count) AS mean, quantile_cont(follower_count, 0.75) AS q3, CAST(max(follower_count) AS DOUBLE) AS max,
   count(*) FILTER (WHERE follower_count IS NULL) AS missing
 FROM combined"""
-    q["date_summary"] = COMBINED + """, d AS (SELECT date_diff('day', DATE '1970-01-01', date) AS x, date FROM combined)
+DATE_SUMMARY_SQL = COMBINED + """, d AS (SELECT date_diff('day', DATE '1970-01-01', date) AS x, date FROM combined)
 SELECT DATE '1970-01-01' + CAST(floor(min(x)) AS INTEGER) AS min,
   DATE '1970-01-01' + CAST(floor(quantile_cont(x, 0.25)) AS INTEGER) AS q1,
   DATE '1970-01-01' + CAST(floor(quantile_cont(x, 0.5)) AS INTEGER) AS median,
@@ -427,20 +430,73 @@ SELECT DATE '1970-01-01' + CAST(floor(min(x)) AS INTEGER) AS min,
   DATE '1970-01-01' + CAST(floor(max(x)) AS INTEGER) AS max,
   count(*) FILTER (WHERE date IS NULL) AS missing
 FROM d"""
-    q["follower_histogram_all"] = _histogram("en|ru")
-    q["follower_histogram_en"] = _histogram("en")
-    q["follower_histogram_ru"] = _histogram("ru")
-    q["follower_deciles"] = _quantile_rows(
-        "", [(f"follower_count_{10 * i}%", round(0.1 * i, 1)) for i in range(1, 11)]
-    )
-    q["named_follower_quartiles"] = _quantile_rows(
-        "WHERE NOT starts_with(user_name, 'ANON')",
-        [(f"follower_count_{int(p * 100)}%", p) for p in (0.25, 0.5, 0.75, 1.0)],
-    )
-    q["stream_daily_volume_by_language"] = _with(TYPED_CTE) + """SELECT tweet_language, CAST(date_time AS DATE) AS date,
+FOLLOWER_HISTOGRAM_ALL_SQL = _histogram("en|ru")
+FOLLOWER_HISTOGRAM_EN_SQL = _histogram("en")
+FOLLOWER_HISTOGRAM_RU_SQL = _histogram("ru")
+FOLLOWER_DECILES_SQL = _quantile_rows(
+    "", [(f"follower_count_{10 * i}%", round(0.1 * i, 1)) for i in range(1, 11)]
+)
+NAMED_FOLLOWER_QUARTILES_SQL = _quantile_rows(
+    "WHERE NOT starts_with(user_name, 'ANON')",
+    [(f"follower_count_{int(p * 100)}%", p) for p in (0.25, 0.5, 0.75, 1.0)],
+)
+STREAM_DAILY_VOLUME_BY_LANGUAGE_SQL = _with(TYPED_CTE) + """SELECT tweet_language, CAST(date_time AS DATE) AS date,
   count(*) AS num_tweets FROM typed WHERE tweet_language IN ('en', 'ru') GROUP BY ALL"""
-    stream_pipeline = _with(TYPED_CTE, _batch_ctes(False))
-    q["stream_account_day_rollup"] = stream_pipeline + (
-        "SELECT " + ROLLUP_COLS + " FROM (" + _rollup_select("clean WHERE batch = 'new'") + ")"
-    )
-    return q
+_STREAM_PIPELINE = _with(TYPED_CTE, _batch_ctes(False))
+STREAM_ACCOUNT_DAY_ROLLUP_SQL = _STREAM_PIPELINE + (
+    "SELECT " + ROLLUP_COLS + " FROM (" + _rollup_select("clean WHERE batch = 'new'") + ")"
+)
+
+
+def all_queries() -> dict[str, str]:
+    """Reference SQL by query name."""
+    return {
+        "typed_posts": TYPED_POSTS_SQL,
+        "clean_posts": CLEAN_POSTS_SQL,
+        "account_aliases": ACCOUNT_ALIASES_SQL,
+        "account_languages": ACCOUNT_LANGUAGES_SQL,
+        "account_day_rollup": ACCOUNT_DAY_ROLLUP_SQL,
+        "clean_original_archive": CLEAN_ORIGINAL_ARCHIVE_SQL,
+        "clean_new_releases": CLEAN_NEW_RELEASES_SQL,
+        "account_day_rollup_strict_mean": ACCOUNT_DAY_ROLLUP_STRICT_MEAN_SQL,
+        "batch_total_interactions": BATCH_TOTAL_INTERACTIONS_SQL,
+        "reply_missing_rate": REPLY_MISSING_RATE_SQL,
+        "account_type_counts": ACCOUNT_TYPE_COUNTS_SQL,
+        "raw_value_audit": RAW_VALUE_AUDIT_SQL,
+        "release_labels": RELEASE_LABELS_SQL,
+        "language_mix_by_dataset": LANGUAGE_MIX_BY_DATASET_SQL,
+        "repeated_post_audit": REPEATED_POST_AUDIT_SQL,
+        "ingest_csv_releases": INGEST_CSV_RELEASES_SQL,
+        "stream_csv_release_ingest": STREAM_CSV_RELEASE_INGEST_SQL,
+        "merge_releases": MERGE_RELEASES_SQL,
+        "export_combined_deidentified": EXPORT_COMBINED_DEIDENTIFIED_SQL,
+        "global_aliases": GLOBAL_ALIASES_SQL,
+        "shared_accounts": SHARED_ACCOUNTS_SQL,
+        "account_dates": ACCOUNT_DATES_SQL,
+        "assign_strata": ASSIGN_STRATA_SQL,
+        "band_sizes": BAND_SIZES_SQL,
+        "language_sizes": LANGUAGE_SIZES_SQL,
+        "first_post_per_account": FIRST_POST_PER_ACCOUNT_SQL,
+        "bilingual_summary": BILINGUAL_SUMMARY_SQL,
+        "bilingual_daily_volume": BILINGUAL_DAILY_VOLUME_SQL,
+        "bilingual_daily_volume_2015_2017": BILINGUAL_DAILY_VOLUME_2015_2017_SQL,
+        "band_daily_volume_en": BAND_DAILY_VOLUME_EN_SQL,
+        "follower_interaction_points": FOLLOWER_INTERACTION_POINTS_SQL,
+        "follower_interaction_correlation": FOLLOWER_INTERACTION_CORRELATION_SQL,
+        "follower_interaction_correlation_literal": FOLLOWER_INTERACTION_CORRELATION_LITERAL_SQL,
+        "top_account_day": TOP_ACCOUNT_DAY_SQL,
+        "sample_size_plan": SAMPLE_SIZE_PLAN_SQL,
+        "daily_volume": DAILY_VOLUME_SQL,
+        "daily_volume_by_language": DAILY_VOLUME_BY_LANGUAGE_SQL,
+        "peak_daily_volume": PEAK_DAILY_VOLUME_SQL,
+        "daily_volume_stats": DAILY_VOLUME_STATS_SQL,
+        "follower_summary": FOLLOWER_SUMMARY_SQL,
+        "date_summary": DATE_SUMMARY_SQL,
+        "follower_histogram_all": FOLLOWER_HISTOGRAM_ALL_SQL,
+        "follower_histogram_en": FOLLOWER_HISTOGRAM_EN_SQL,
+        "follower_histogram_ru": FOLLOWER_HISTOGRAM_RU_SQL,
+        "follower_deciles": FOLLOWER_DECILES_SQL,
+        "named_follower_quartiles": NAMED_FOLLOWER_QUARTILES_SQL,
+        "stream_daily_volume_by_language": STREAM_DAILY_VOLUME_BY_LANGUAGE_SQL,
+        "stream_account_day_rollup": STREAM_ACCOUNT_DAY_ROLLUP_SQL,
+    }
