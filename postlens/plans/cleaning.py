@@ -211,6 +211,20 @@ def account_day_rollup(
     return attach_accounts(rolled, accounts).select(*ROLLUP_COLUMNS)
 
 
+def rollup_clean_posts(
+    clean: DataFrame,
+    mean_rule: str = MEAN_SKIP_NULLS,
+    interactions: str = INTERACTIONS_PER_POST,
+) -> DataFrame:
+    """The account-day rollup from cleaned posts, which already carry alias and class.
+
+    Alias and class are functions of the screen name, so grouping by them as
+    well gives the same groups as :func:`account_day_rollup` without a join.
+    """
+    rolled = rollup_by_screen_name(clean, mean_rule, interactions, extra_keys=("user_name", "bilingual_account"))
+    return rolled.select(*ROLLUP_COLUMNS)
+
+
 def reply_missing_rate(kept: DataFrame) -> DataFrame:
     """Per screen name: posts, posts without a reply count, and that share in percent."""
     return kept.groupBy(F.col("user_screen_name").alias("user_id")).agg(

@@ -51,7 +51,8 @@ def clean_batch(
     Writes the cleaned posts (partitioned by language), the account-day rows
     as Parquet and as CSV (header, ``NA`` for missing), and the reply
     missing-rate audit. Only the twelve named post columns are read, with a
-    declared schema.
+    declared schema, and they are parsed once: the rollup and the audit read
+    the cleaned posts back.
     """
     run_id = stages.new_run_id()
     job = CL.BatchCleaning(spark, data_dir, batch)
@@ -59,15 +60,18 @@ def clean_batch(
     if batch == P.NEW:
         _, ingest = ingest_csv_releases(spark, data_dir, out_dir)
         paths.update(ingest.paths)
+    clean = job.clean_posts()
     paths["clean_posts"] = stages.write_stage(
-        job.clean_posts(), f"{out_dir}/clean_posts_{batch}", run_id, partition_by=["tweet_language"]
+        clean, f"{out_dir}/clean_posts_{batch}", run_id, partition_by=["tweet_language"]
     )
-    days_path = stages.write_stage(job.rollup(), f"{out_dir}/account_days_{batch}", run_id)
+    # The raw records are parsed once; the other outputs read the cleaned posts back.
+    written = stages.read_run(spark, paths["clean_posts"], clean.schema)
+    days_path = stages.write_stage(CL.rollup_clean_posts(written), f"{out_dir}/account_days_{batch}", run_id)
     paths["account_days"] = days_path
     days = stages.read_run(spark, days_path)
     paths["account_days_csv"] = stages.write_csv(days, f"{out_dir}/account_days_{batch}_csv", run_id)
     paths["reply_missing_rate"] = stages.write_stage(
-        CL.reply_missing_rate(job.kept), f"{out_dir}/reply_missing_rate_{batch}", run_id
+        CL.reply_missing_rate(written), f"{out_dir}/reply_missing_rate_{batch}", run_id
     )
     return days, JobOutput(run_id, paths)
 

@@ -132,20 +132,19 @@ def shared_screen_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A content fingerprint of the input tables, computed by Spark in one pass each.
+    """A fingerprint of the input tables from their file listings (names, sizes, times).
 
-    Used to key the saved combined table, so that a changed input never reads
-    a stale stage.
+    Used to key the saved combined table, so that a rewritten input never reads
+    a stale stage. Only the file system listing is consulted; no data is read.
     """
-    parts = []
+    digest = hashlib.sha256()
     for name in ("posts_raw", "release_csv", "release_files", "follower_bands"):
-        df = tables.read_table(spark, data_dir, name)
-        row = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*C.null_safe_key(*df.columns)).cast("decimal(38,0)")).alias("h"),
-        ).first()
-        parts.append(f"{row.n}:{row.h}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
+        listing = stages.file_listing(spark, tables.table_path(data_dir, name))
+        if not listing:
+            raise FileNotFoundError(tables.table_path(data_dir, name))
+        for path, size, mtime in listing:
+            digest.update(f"{name}|{path}|{size}|{mtime}\n".encode())
+    return digest.hexdigest()[:24]
 
 
 def combined_table(spark: SparkSession, data_dir: str) -> DataFrame:

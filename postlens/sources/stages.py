@@ -17,7 +17,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RUN_COLUMN = "run"
 
@@ -97,25 +97,69 @@ def write_csv(df: DataFrame, table_dir: str, run_id: str | None = None) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """``(file, bytes, modification time)`` of every file under ``path``, sorted; empty if absent.
+
+    Read from the file system's listing, without opening any file.
+    """
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(found)
+
+
+def complete_runs(spark: SparkSession, table_dir: str) -> list[str]:
+    """Run ids of ``table_dir`` whose write finished (``_SUCCESS`` present), oldest first."""
+    fs, hpath = _file_system(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    runs = []
+    prefix = RUN_COLUMN + "="
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                runs.append(name[len(prefix):])
+    return sorted(runs)
+
+
 def read_stage(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest complete run of a table written by :func:`write_stage`."""
-    all_runs = spark.read.parquet(table_dir)
-    latest = all_runs.agg(F.max(RUN_COLUMN)).first()[0]
-    return all_runs.where(F.col(RUN_COLUMN) == F.lit(latest)).drop(RUN_COLUMN)
+    """The newest complete run of a table written by :func:`write_stage`.
+
+    The run is picked from the folder listing, so no data is scanned to find it.
+    """
+    runs = complete_runs(spark, table_dir)
+    if not runs:
+        raise FileNotFoundError(f"no complete run under {table_dir}")
+    return read_run(spark, run_path(table_dir, runs[-1]))
 
 
-def read_run(spark: SparkSession, path: str) -> DataFrame:
-    """One run folder written by :func:`write_stage`."""
-    return spark.read.parquet(path)
+def read_run(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """One run folder written by :func:`write_stage`.
+
+    ``schema`` fixes the column types, partition columns included, instead of
+    inferring them from folder names.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def stage_exists(spark: SparkSession, table_dir: str) -> bool:
     """True when ``table_dir`` holds at least one complete run."""
-    try:
-        spark.read.parquet(table_dir).schema
-    except Exception:
-        return False
-    return True
+    return bool(complete_runs(spark, table_dir))
 
 
 def export_deidentified(df: DataFrame, table_dir: str, run_id: str | None = None) -> str:
