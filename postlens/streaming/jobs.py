@@ -151,7 +151,7 @@ def rollup_stream(
     data_dir: str,
     out_dir: str,
     batch: str = P.NEW,
-    refresh_every: int = 1,
+    refresh_every: int = 10,
     max_files: int | None = None,
 ) -> DataFrame:
     """Run the rollup stream over one batch's ``posts_raw`` records; return the rollup."""
