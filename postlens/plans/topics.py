@@ -9,8 +9,9 @@ lift - the share against the share in the other period of the same language.
 Plan. Terms are pulled out of each post with built-in regular expressions,
 de-duplicated within the post, and counted with one partially aggregated
 ``groupBy``; a window ranks terms within each (language, period), which holds
-only that group's distinct terms. The ranking keeps the top ``k`` terms per
-group - the report's purpose - and never caps the counting.
+only the top terms of each term-hash bucket (see :func:`top_terms`). The
+ranking keeps the top ``k`` terms per group - the report's purpose - and
+never caps the counting.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ STOPWORDS = (
 TERM_PATTERN = r"#?[\p{L}][\p{L}\p{N}_]{2,}"
 URL_OR_MENTION = r"(https?://\S+)|(@\w+)"
 
+# Hash buckets of the first ranking pass in :func:`top_terms`.
+TERM_BUCKETS = 512
+
 
 def post_terms(kept: DataFrame) -> DataFrame:
     """One row per post and distinct term: ``tweet_language, period, quarter, term``."""
@@ -60,6 +64,23 @@ def post_terms(kept: DataFrame) -> DataFrame:
     )
 
 
+def top_terms(long: DataFrame, k: int, buckets: int = TERM_BUCKETS) -> DataFrame:
+    """The ``k`` terms with most posts per (language, period), ties by term, with their ``rank``.
+
+    Ranking a whole language's vocabulary would put it in one task. Terms are
+    first ranked within hash buckets of the term; the order is total, so the
+    overall top ``k`` are among each bucket's top ``k``, and the final ranking
+    sees at most ``buckets * k`` rows per group.
+    """
+    order = (F.col("posts").desc(), F.col("term"))
+    group = ("tweet_language", "period")
+    bucketed = long.withColumn("_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
+    candidates = bucketed.withColumn("_local", local).where(F.col("_local") <= k).drop("_local", "_bucket")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def topic_trends(kept: DataFrame, k: int = 25) -> DataFrame:
     """Top ``k`` terms per language and election period with post share, rank and lift."""
     periods = ("before_election", "after_election")
@@ -89,10 +110,7 @@ def topic_trends(kept: DataFrame, k: int = 25) -> DataFrame:
             )
         )
     long = joined.select("tweet_language", "term", F.inline(F.array(*entries))).where(F.col("posts") > 0)
-    rank = F.row_number().over(
-        Window.partitionBy("tweet_language", "period").orderBy(F.col("posts").desc(), F.col("term"))
-    )
-    ranked = long.withColumn("rank", rank).where(F.col("rank") <= k)
+    ranked = top_terms(long, k)
     return ranked.select(
         "tweet_language", "period", "rank", "term", "posts", "period_posts", "share", "lift"
     )

@@ -147,3 +147,17 @@ def test_topic_trends_match_a_python_count(spark, small_dir):
     for key in want:
         assert got[key][:3] == want[key][:3]
         assert math.isclose(got[key][3], want[key][3])
+
+
+def test_bucketed_top_terms_equal_a_full_ranking(spark):
+    # Many ties in post counts, so the term order decides.
+    rows = [("en", "before_election", f"t{i:03d}", (i * 37) % 11 + 1) for i in range(300)]
+    rows += [("ru", "after_election", f"r{i}", 5) for i in range(40)]
+    long = spark.createDataFrame(rows, "tweet_language string, period string, term string, posts long")
+    got = {(r.tweet_language, r.period, r["rank"]): r.term for r in TOP.top_terms(long, 10, buckets=4).collect()}
+    want = {}
+    for lang, period in {(r[0], r[1]) for r in rows}:
+        ranked = sorted((r for r in rows if (r[0], r[1]) == (lang, period)), key=lambda r: (-r[3], r[2]))[:10]
+        for i, r in enumerate(ranked, start=1):
+            want[(lang, period, i)] = r[2]
+    assert got == want
