@@ -77,12 +77,16 @@ def clean_batch(
 
 
 def merge_releases(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, JobOutput]:
-    """Merge both batches; write the screen names shared by the batches and the combined table."""
+    """Merge both batches into the saved combined table; write the screen names shared by the batches.
+
+    The combined table is the stage that reports read: built when the input
+    files have no saved combined table yet, reused otherwise.
+    """
     run_id = stages.new_run_id()
-    shared = stages.write_stage(M.shared_screen_names(spark, data_dir), f"{out_dir}/shared_accounts", run_id)
-    combined = stages.write_stage(M.merge_releases(spark, data_dir), f"{out_dir}/combined", run_id)
-    out = JobOutput(run_id, {"shared_accounts": shared, "combined": combined})
-    return stages.read_run(spark, combined), out
+    days = M.combined_table(spark, data_dir)
+    shared = stages.write_stage(M.shared_names_of(days), f"{out_dir}/shared_accounts", run_id)
+    out = JobOutput(run_id, {"shared_accounts": shared, "combined": M.combined_dir(spark, data_dir)})
+    return days, out
 
 
 def export_combined(days: DataFrame, out_dir: str) -> tuple[DataFrame, JobOutput]:

@@ -147,14 +147,32 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return digest.hexdigest()[:24]
 
 
+def combined_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the saved combined table for the current input files."""
+    return stages.work_dir(spark, "combined", input_fingerprint(spark, data_dir))
+
+
 def combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table, read from its saved stage (built on first use).
 
     Reports read this stage instead of re-running the cleaning, as the
     project's notebook reads the saved combined table. The stage is keyed by a
-    fingerprint of the inputs and lives under the session's shared folder.
+    fingerprint of the input files and lives under the session's shared folder.
     """
-    table_dir = stages.work_dir(spark, "combined", input_fingerprint(spark, data_dir))
+    table_dir = combined_dir(spark, data_dir)
     if not stages.stage_exists(spark, table_dir):
         stages.write_stage(merge_releases(spark, data_dir), table_dir)
     return stages.read_stage(spark, table_dir)
+
+
+def shared_names_of(days: DataFrame) -> DataFrame:
+    """Screen names with account-day rows in both batches (NULL matches NULL).
+
+    Every kept post lies in some account-day row, so this equals the check
+    on the posts themselves.
+    """
+    original = F.col("dataset") == P.ORIGINAL
+    names = days.select("user_screen_name", "dataset")
+    return names.where(original).select("user_screen_name").intersect(
+        names.where(~original).select("user_screen_name")
+    )

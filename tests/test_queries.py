@@ -161,3 +161,10 @@ def test_bucketed_top_terms_equal_a_full_ranking(spark):
         for i, r in enumerate(ranked, start=1):
             want[(lang, period, i)] = r[2]
     assert got == want
+
+
+def test_shared_names_from_the_combined_table_equal_those_from_posts(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        from_days = rows_of(M.shared_names_of(M.combined_table(spark, folder)).toPandas())
+        from_posts = rows_of(Q.shared_accounts(spark, folder).toPandas())
+        assert from_days == from_posts
