@@ -129,9 +129,10 @@ def batch_accounts(kept: DataFrame, offset: int = 0) -> DataFrame:
     """One row per screen name of the batch: ``user_screen_name, user_name, bilingual_account``.
 
     The bilingual class is decided per ``user_name`` from the batch's own
-    English and Russian posts.
+    English and Russian posts. The per-name presence (one small row per screen
+    name) is saved once, so the posts are read a single time for all of it.
     """
-    return accounts_from_presence(language_presence(kept), offset)
+    return accounts_from_presence(checkpoint_reliably(language_presence(kept)), offset)
 
 
 def account_languages(accounts: DataFrame) -> DataFrame:
@@ -278,10 +279,17 @@ def account_dates(kept_original: DataFrame, kept_new: DataFrame) -> DataFrame:
 class BatchCleaning:
     """The cleaning of one batch, built once and shared by its outputs."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, batch: str, offset: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        batch: str,
+        offset: int | None = None,
+        csv_records: DataFrame | None = None,
+    ):
         self.batch = batch
         self.offset = P.ALIAS_OFFSETS[batch] if offset is None else offset
-        self.typed = P.batch_posts(spark, data_dir, batch)
+        self.typed = P.batch_posts(spark, data_dir, batch, csv_records=csv_records)
         self.kept = kept_posts(self.typed)
         self._accounts: DataFrame | None = None
 

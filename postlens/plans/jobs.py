@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +33,19 @@ class JobOutput:
 def ingest_csv_releases(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, JobOutput]:
     """Parse the CSV documents of later releases; write records and quarantined records."""
     run_id = stages.new_run_id()
-    parsed = csv_documents.parse_documents(tables.release_csv(spark, data_dir))
-    records_path = stages.write_stage(
-        csv_documents.parsed_records(parsed), f"{out_dir}/csv_records", run_id
-    )
-    quarantine_path = stages.write_stage(
-        csv_documents.quarantined_records(parsed), f"{out_dir}/csv_quarantine", run_id
+    # Kept for both writes; a lost block is recomputed from the documents.
+    parsed = csv_documents.parse_documents(tables.release_csv(spark, data_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
+    try:
+        records_path = stages.write_stage(
+            csv_documents.parsed_records(parsed), f"{out_dir}/csv_records", run_id
+        )
+        quarantine_path = stages.write_stage(
+            csv_documents.quarantined_records(parsed), f"{out_dir}/csv_quarantine", run_id
+        )
+    finally:
+        parsed.unpersist()
     out = JobOutput(run_id, {"csv_records": records_path, "csv_quarantine": quarantine_path})
     return stages.read_run(spark, records_path), out
 
@@ -55,11 +62,12 @@ def clean_batch(
     the cleaned posts back.
     """
     run_id = stages.new_run_id()
-    job = CL.BatchCleaning(spark, data_dir, batch)
     paths = {}
+    csv_records = None
     if batch == P.NEW:
-        _, ingest = ingest_csv_releases(spark, data_dir, out_dir)
+        csv_records, ingest = ingest_csv_releases(spark, data_dir, out_dir)
         paths.update(ingest.paths)
+    job = CL.BatchCleaning(spark, data_dir, batch, csv_records=csv_records)
     clean = job.clean_posts()
     paths["clean_posts"] = stages.write_stage(
         clean, f"{out_dir}/clean_posts_{batch}", run_id, partition_by=["tweet_language"]

@@ -143,12 +143,18 @@ def ingest_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_posts(
-    spark: SparkSession, data_dir: str, batch: str, releases: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch: str,
+    releases: list[str] | None = None,
+    csv_records: DataFrame | None = None,
 ) -> DataFrame:
     """Typed records of one batch: its ``posts_raw`` files and, for ``new``, the CSV documents.
 
     ``releases`` optionally restricts the batch to some release labels; the
     restriction becomes a file-name filter that reaches the Parquet scan.
+    ``csv_records`` gives already parsed records of the CSV documents (as
+    written by the ingest job) so they are not parsed again.
     """
     if batch not in BATCHES:
         raise ValueError(f"batch must be one of {BATCHES}, got {batch!r}")
@@ -166,7 +172,15 @@ def batch_posts(
         raw = raw.where(F.col("source_file").isin(names))
     typed = type_posts(raw, files).where(F.col("batch") == batch)
     if batch == NEW:
-        parsed = csv_documents.parsed_records(csv_documents.parse_documents(docs))
+        if csv_records is None:
+            parsed = csv_documents.parsed_records(csv_documents.parse_documents(docs))
+        else:
+            parsed = csv_records
+            if releases is not None and files.rows is not None:
+                parsed = parsed.where(
+                    F.col("source_file").isin([f for f, _, d in files.rows if d in releases])
+                    | C.dataset_from_filename("source_file").isin(releases)
+                )
         csv_typed = type_posts(parsed, files)
         csv_typed = csv_typed.withColumn("batch", F.lit(NEW)).withColumn(
             "dataset", F.coalesce(F.col("dataset"), C.dataset_from_filename("source_file"))
