@@ -60,8 +60,11 @@ def account_facts(presence: DataFrame) -> DataFrame:
 
     Only account-level rows are touched: one row per screen name and release.
     """
-    per_name = presence.groupBy("batch", "user_screen_name").agg(
-        F.max("_has_en").alias("_has_en"), F.max("_has_ru").alias("_has_ru")
+    # Saved once: the batch classes and the global numbering all read it.
+    per_name = stages.checkpoint_reliably(
+        presence.groupBy("batch", "user_screen_name").agg(
+            F.max("_has_en").alias("_has_en"), F.max("_has_ru").alias("_has_ru")
+        )
     )
     acct = None
     for batch, offset in P.ALIAS_OFFSETS.items():

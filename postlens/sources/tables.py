@@ -81,12 +81,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A large input arrives as many files and row groups and is left alone. A
+    small one held in a single row group would otherwise run every step up to
+    the first shuffle in one task. Filters and column selections still reach
+    the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def posts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "posts_raw")
+    return spread_small_scan(read_table(spark, data_dir, "posts_raw"))
 
 
 def release_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "release_csv")
+    return spread_small_scan(read_table(spark, data_dir, "release_csv"))
 
 
 def release_files(spark: SparkSession, data_dir: str) -> DataFrame:
