@@ -281,6 +281,10 @@ def named_follower_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.named_follower_quartiles(spark, _days(spark, data_dir))
 
 
+def follower_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.follower_profile(spark, _days(spark, data_dir))
+
+
 def approx_follower_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_follower_deciles(_days(spark, data_dir))
 

@@ -448,6 +448,23 @@ STREAM_ACCOUNT_DAY_ROLLUP_SQL = _STREAM_PIPELINE + (
 )
 
 
+FOLLOWER_PROFILE_SQL = COMBINED + """, cls AS (
+  SELECT CASE WHEN starts_with(user_name, 'ANON') THEN 'Anonymous users' ELSE 'Named users' END AS cls,
+    follower_count, num_tweets FROM combined)
+SELECT 'num_obs' AS measure,
+  CAST(count(*) FILTER (WHERE cls = 'Anonymous users') AS DOUBLE) AS "Anonymous users",
+  CAST(count(*) FILTER (WHERE cls = 'Named users') AS DOUBLE) AS "Named users" FROM cls
+UNION ALL SELECT 'num_tweets',
+  CAST(sum(num_tweets) FILTER (WHERE cls = 'Anonymous users') AS DOUBLE),
+  CAST(sum(num_tweets) FILTER (WHERE cls = 'Named users') AS DOUBLE) FROM cls
+""" + "".join(
+    f"""UNION ALL SELECT 'follower_count_{10 * i}%',
+  quantile_cont(follower_count, {i / 10}) FILTER (WHERE cls = 'Anonymous users'),
+  quantile_cont(follower_count, {i / 10}) FILTER (WHERE cls = 'Named users') FROM cls
+"""
+    for i in range(1, 11)
+)
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -497,6 +514,7 @@ def all_queries() -> dict[str, str]:
         "follower_histogram_ru": FOLLOWER_HISTOGRAM_RU_SQL,
         "follower_deciles": FOLLOWER_DECILES_SQL,
         "named_follower_quartiles": NAMED_FOLLOWER_QUARTILES_SQL,
+        "follower_profile": FOLLOWER_PROFILE_SQL,
         "stream_daily_volume_by_language": STREAM_DAILY_VOLUME_BY_LANGUAGE_SQL,
         "stream_account_day_rollup": STREAM_ACCOUNT_DAY_ROLLUP_SQL,
     }

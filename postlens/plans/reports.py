@@ -174,6 +174,47 @@ def named_follower_quartiles(spark: SparkSession, days: DataFrame) -> DataFrame:
     return stats.quantile_table(spark, named, "follower_count", QUARTILE_PROBS, names)
 
 
+ACCOUNT_CLASSES = ("Anonymous users", "Named users")
+
+
+def follower_profile(spark: SparkSession, days: DataFrame) -> DataFrame:
+    """Anonymous against named accounts: rows, posts and the ten follower deciles.
+
+    Twelve rows ``num_obs``, ``num_tweets``, ``follower_count_10%`` ...
+    ``follower_count_100%``, one column per account class (see
+    ``account_class``). Counts come from one grouped aggregate and each
+    class's deciles from the exact distributed quantiles.
+    """
+    labelled = days.withColumn("_class", C.account_class("user_name"))
+    totals = {
+        r["_class"]: r
+        for r in labelled.groupBy("_class")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("num_tweets").alias("t"))
+        .collect()  # one row per account class
+    }
+    deciles = {
+        c: stats.exact_quantiles(labelled.where(F.col("_class") == c), "follower_count", DECILE_PROBS)
+        for c in ACCOUNT_CLASSES
+    }
+
+    def total(c: str, field: str, empty):
+        row = totals.get(c)
+        value = row[field] if row is not None else empty
+        return None if value is None else float(value)
+
+    rows = [
+        ("num_obs", *[total(c, "n", 0) for c in ACCOUNT_CLASSES]),
+        ("num_tweets", *[total(c, "t", None) for c in ACCOUNT_CLASSES]),
+    ]
+    for i, p in enumerate(DECILE_PROBS):
+        rows.append((f"follower_count_{int(round(p * 100))}%", *[deciles[c][i] for c in ACCOUNT_CLASSES]))
+    schema = T.StructType(
+        [T.StructField("measure", T.StringType())]
+        + [T.StructField(c, T.DoubleType()) for c in ACCOUNT_CLASSES]
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 def approx_follower_deciles(days: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate follower deciles from a mergeable sketch; the 100% row is the exact maximum.
 

@@ -53,7 +53,7 @@ def spark():
 
 
 def _cell(v):
-    """A comparable text form of one value: dates as ISO text, numbers to 9 significant digits."""
+    """A comparable form of one value: dates as ISO text, numbers as floats, the rest as text."""
     import datetime as dt
     import decimal
     import math
@@ -75,15 +75,32 @@ def _cell(v):
     if isinstance(v, bool):
         return str(v)
     if isinstance(v, (int, float, decimal.Decimal)) or hasattr(v, "dtype"):
-        f = float(v)
-        return f"{f:.9g}" if abs(f) < 1e15 else str(int(f))
+        return Number(float(v))
     return str(v)
 
 
+class Number(float):
+    """A float equal to another within a relative 1e-9 (sums and interpolations may differ in the last bits)."""
+
+    def __eq__(self, other):
+        import math
+
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = float.__hash__
+
+
+def _sort_key(row):
+    return tuple("" if x is None else (f"{x:.6g}" if isinstance(x, float) else x) for x in row)
+
+
 def rows_of(pdf) -> list[tuple]:
     """All rows of a pandas frame as sorted tuples of comparable cells."""
     rows = [tuple(_cell(v) for v in r) for r in pdf.astype(object).itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple("" if x is None else x for x in r))
+    return sorted(rows, key=_sort_key)
 
 
 @pytest.fixture(scope="session")
