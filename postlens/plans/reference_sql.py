@@ -59,7 +59,8 @@ csv_fields AS (
   SELECT *, regexp_extract_all(',' || record, ',({_FIELD})', 1) AS raw FROM csv_records
 ),
 csv_parsed AS (
-  SELECT source_file, chunk_no, CAST(chunk_no AS BIGINT) * 4294967296 + pos AS line_no, header,
+  SELECT source_file, chunk_no, CAST(chunk_no AS BIGINT) * 4294967296 + pos AS line_no, header, record,
+    len(raw) > len(header) AS too_many,
     len(raw) > len(header)
       OR list_bool_or(list_transform(raw, lambda f: NOT regexp_full_match(f, '{_WELL_FORMED}'))) AS bad,
     list_transform(raw, lambda f: {_unquote('f')}) AS vals
@@ -465,6 +466,10 @@ UNION ALL SELECT 'num_tweets',
     for i in range(1, 11)
 )
 
+CSV_QUARANTINE_SQL = _with(CSV_PARSED_CTE) + """SELECT source_file, chunk_no, line_no, record,
+  CASE WHEN too_many THEN 'more fields than header' ELSE 'unbalanced quote' END AS problem
+FROM csv_parsed WHERE bad"""
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -484,6 +489,7 @@ def all_queries() -> dict[str, str]:
         "language_mix_by_dataset": LANGUAGE_MIX_BY_DATASET_SQL,
         "repeated_post_audit": REPEATED_POST_AUDIT_SQL,
         "ingest_csv_releases": INGEST_CSV_RELEASES_SQL,
+        "csv_quarantine": CSV_QUARANTINE_SQL,
         "stream_csv_release_ingest": STREAM_CSV_RELEASE_INGEST_SQL,
         "merge_releases": MERGE_RELEASES_SQL,
         "export_combined_deidentified": EXPORT_COMBINED_DEIDENTIFIED_SQL,
