@@ -300,3 +300,7 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_trends_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return TOP.topic_trends(M.Pipeline(spark, data_dir).kept_all())
+
+
+def quarterly_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TOP.quarterly_term_counts(M.Pipeline(spark, data_dir).kept_all())

@@ -116,11 +116,13 @@ def topic_trends(kept: DataFrame, k: int = 25) -> DataFrame:
     )
 
 
-def quarterly_term_counts(kept: DataFrame, terms: list[str]) -> DataFrame:
-    """Posts per language and quarter that use each of the given terms (a trend series)."""
-    return (
-        post_terms(kept)
-        .where(F.col("term").isin(terms))
-        .groupBy("tweet_language", "quarter", "term")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
+def quarterly_term_counts(kept: DataFrame, k: int = 25) -> DataFrame:
+    """Posts per language and quarter using each of the language's top terms: the trend series.
+
+    The terms are those :func:`topic_trends` ranks in the top ``k`` of either
+    election period. That table holds at most ``k`` terms per language and
+    period, so it is broadcast to the per-post terms.
+    """
+    top = topic_trends(kept, k).select("tweet_language", "term").distinct()
+    terms = post_terms(kept).join(F.broadcast(top), ["tweet_language", "term"])
+    return terms.groupBy("tweet_language", "quarter", "term").agg(F.count(F.lit(1)).alias("posts"))

@@ -168,3 +168,17 @@ def test_shared_names_from_the_combined_table_equal_those_from_posts(spark, smal
         from_days = rows_of(M.shared_names_of(M.combined_table(spark, folder)).toPandas())
         from_posts = rows_of(Q.shared_accounts(spark, folder).toPandas())
         assert from_days == from_posts
+
+
+def test_quarterly_term_counts_match_a_python_count(spark, small_dir):
+    kept = M.Pipeline(spark, small_dir).kept_all().select("tweet_language", "date", "tweet_text")
+    posts = [r for r in kept.collect() if r.date is not None]
+    top = {(r.tweet_language, r.term) for r in Q.topic_trends_by_language(spark, small_dir).collect()}
+    want: Counter = Counter()
+    for r in posts:
+        quarter = r.date.replace(month=3 * ((r.date.month - 1) // 3) + 1, day=1)
+        for term in _python_terms(r.tweet_text):
+            if (r.tweet_language, term) in top:
+                want[(r.tweet_language, quarter, term)] += 1
+    got = {(r.tweet_language, r.quarter, r.term): r.posts for r in Q.quarterly_term_counts(spark, small_dir).collect()}
+    assert got == dict(want)
