@@ -74,6 +74,11 @@ def clean_posts(spark: SparkSession, data_dir: str, batch: str = DEFAULT_BATCH)
     return CL.BatchCleaning(spark, data_dir, batch).clean_posts()
 
 
+def clean_posts_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned posts of the later releases, aliases numbered after the original archive."""
+    return clean_posts(spark, data_dir, P.NEW)
+
+
 def account_aliases(spark: SparkSession, data_dir: str, batch: str = DEFAULT_BATCH) -> DataFrame:
     job = CL.BatchCleaning(spark, data_dir, batch)
     return CL.account_aliases(job.kept, job.offset)

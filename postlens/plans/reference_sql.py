@@ -265,6 +265,7 @@ def _quantile_rows(source_where: str, probs: list[tuple[str, float]]) -> str:
 
 TYPED_POSTS_SQL = _with(TYPED_CTE) + f"SELECT {TYPED_COLS} FROM typed"
 CLEAN_POSTS_SQL = PIPELINE + f"SELECT {CLEAN_COLS} FROM clean WHERE batch = 'original'"
+CLEAN_POSTS_NEW_SQL = PIPELINE + f"SELECT {CLEAN_COLS} FROM clean WHERE batch = 'new'"
 ACCOUNT_ALIASES_SQL = PIPELINE + (
     "SELECT user_screen_name, alias AS user_name FROM batch_aliases WHERE batch = 'original'"
 )
@@ -475,6 +476,7 @@ def all_queries() -> dict[str, str]:
     return {
         "typed_posts": TYPED_POSTS_SQL,
         "clean_posts": CLEAN_POSTS_SQL,
+        "clean_posts_new": CLEAN_POSTS_NEW_SQL,
         "account_aliases": ACCOUNT_ALIASES_SQL,
         "account_languages": ACCOUNT_LANGUAGES_SQL,
         "account_day_rollup": ACCOUNT_DAY_ROLLUP_SQL,
