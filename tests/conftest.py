@@ -74,8 +74,12 @@ def _cell(v):
         return v.strftime("%Y-%m-%d")
     if isinstance(v, bool):
         return str(v)
+    if isinstance(v, (int, decimal.Decimal)) or (hasattr(v, "dtype") and v.dtype.kind in "iu"):
+        if v == int(v):
+            return int(v)
     if isinstance(v, (int, float, decimal.Decimal)) or hasattr(v, "dtype"):
-        return Number(float(v))
+        f = float(v)
+        return int(f) if f.is_integer() and abs(f) < 2**53 else Number(f)
     return str(v)
 
 
@@ -85,7 +89,7 @@ class Number(float):
     def __eq__(self, other):
         import math
 
-        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+        return isinstance(other, (int, float)) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
 
     def __ne__(self, other):
         return not self.__eq__(other)
@@ -94,7 +98,16 @@ class Number(float):
 
 
 def _sort_key(row):
-    return tuple("" if x is None else (f"{x:.6g}" if isinstance(x, float) else x) for x in row)
+    def key(x):
+        if x is None:
+            return (0, 0)
+        if isinstance(x, Number):
+            return (1, float(f"{x:.6g}"))
+        if isinstance(x, int):
+            return (1, x)
+        return (2, x)
+
+    return tuple(key(x) for x in row)
 
 
 def rows_of(pdf) -> list[tuple]:
