@@ -1,6 +1,6 @@
 """Validation reports on the raw releases, run before any cleaning.
 
-They count, and never remove: every job of the project keeps every record,
+They count, and never remove: every job keeps every record,
 repeats included. Each report is a single aggregate whose partial (map-side)
 step shrinks the data before the shuffle.
 """
@@ -76,7 +76,7 @@ def release_labels(raw: DataFrame, csv_records: DataFrame) -> DataFrame:
 
 
 def language_mix_by_dataset(raw: DataFrame, release_files: DataFrame) -> DataFrame:
-    """Records per release label and post language before the en/ru filter, with the filter's verdict."""
+    """Records per release label and post language before the en/ru filter, and whether the filter keeps them."""
     lookup = broadcast_if_small(
         release_files.select(F.col("file_name").alias("_file"), F.col("dataset"))
     )

@@ -65,13 +65,13 @@ CLEAN_COLUMNS = (
     "tot_interactions",
 )
 
-# Mean follower rules: skip missing counts, or (as the original archive's
-# cleaner literally does) make the day's mean missing when any count is.
+# Mean follower rules: skip missing counts, or the strict rule used for the
+# original archive, where one missing count makes the day's mean missing.
 MEAN_SKIP_NULLS = "skip_nulls"
 MEAN_STRICT = "strict"
 
-# Interaction rules: the per-post sum, or (as written in the cleaners) the
-# total of the whole batch repeated on every post.
+# Interaction rules: the per-post sum, or the literal rule where every post
+# carries the interaction total of its whole batch.
 INTERACTIONS_PER_POST = "per_post"
 INTERACTIONS_BATCH_TOTAL = "batch_total"
 

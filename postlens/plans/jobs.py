@@ -1,4 +1,4 @@
-"""The project's batch jobs: they read the raw tables, write their stages and outputs.
+"""The batch jobs: they read the raw tables, write their stages and outputs.
 
 Every job writes each output as a new run folder of its table (see
 ``postlens.sources.stages``), so a rerun after a stop replaces what readers

@@ -158,8 +158,7 @@ def combined_dir(spark: SparkSession, data_dir: str) -> str:
 def combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table, read from its saved stage (built on first use).
 
-    Reports read this stage instead of re-running the cleaning, as the
-    project's notebook reads the saved combined table. The stage is keyed by a
+    Reports read this stage instead of re-running the cleaning. The stage is keyed by a
     fingerprint of the input files and lives under the session's shared folder.
     """
     table_dir = combined_dir(spark, data_dir)

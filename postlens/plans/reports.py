@@ -1,6 +1,6 @@
 """Descriptive reports over the combined account-day table.
 
-Every chart and table of the project's descriptive work is returned as the
+Every chart and table of the descriptive analysis is returned as the
 ``DataFrame`` behind it. Volume is always the sum of ``num_tweets`` (posts),
 never a row count. Follower statistics are over account-day rows, so an active
 account weighs more than a quiet one.
@@ -336,7 +336,7 @@ def strata_cell_sizes(days: DataFrame, bands: DataFrame) -> DataFrame:
     return wide.fillna(0)
 
 
-# ------------------------------------------------------------------ the descriptive notebook
+# ------------------------------------------------------------------ the descriptive report
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -351,7 +351,7 @@ REPORT_SCHEMA = T.StructType(
 
 
 def descriptive_report(days: DataFrame) -> DataFrame:
-    """The descriptive notebook as one long table ``(section, segment, language, date, value, detail)``.
+    """The descriptive report as one long table ``(section, segment, language, date, value, detail)``.
 
     Sections: ``daily_volume`` per language and day; ``peak_daily_volume``
     (Russian); ``bilingual_posts`` and ``bilingual_accounts`` per class and

@@ -1,6 +1,6 @@
 """Themes of English and Russian posts before and after the 2016 US presidential election.
 
-The project's stated research aim is to compare what the accounts wrote about
+A central research question for these archives is what the accounts wrote about
 in each language and whether emphasis shifted after the election. This job
 measures it with term shares: for every language and period, the share of
 posts that use a term (hashtag or word), its rank within the period, and its
