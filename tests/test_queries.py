@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -25,18 +26,22 @@ def _cells(df):
     return Counter((r.quarter, r.follower_strata) for r in df.select("quarter", "follower_strata").collect())
 
 
-def test_samples_have_the_planned_size_per_cell(spark, small_dir):
-    plan = {(r.quarter, r.follower_strata): r for r in Q.sample_size_plan(spark, small_dir).collect()}
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_samples_have_the_planned_size_per_cell(spark, small_dir, odd_dir, folder):
+    data_dir = small_dir if folder == "small" else odd_dir
+    plan = {(r.quarter, r.follower_strata): r for r in Q.sample_size_plan(spark, data_dir).collect()}
     for query, size in ((Q.sample_all_strata, "size_all"), (Q.sample_english, "size_en"), (Q.sample_russian, "size_ru")):
-        got = _cells(query(spark, small_dir))
+        got = _cells(query(spark, data_dir))
         for cell, row in plan.items():
             assert got.get(cell, 0) == row[size], (query.__name__, cell)
 
 
-def test_samples_are_rows_of_the_combined_table(spark, small_dir):
-    combined = Counter(tuple(r) for r in Q.merge_releases(spark, small_dir).select(*ROLLUP_KEYS).collect())
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_samples_are_rows_of_the_combined_table(spark, small_dir, odd_dir, folder):
+    data_dir = small_dir if folder == "small" else odd_dir
+    combined = Counter(tuple(r) for r in Q.merge_releases(spark, data_dir).select(*ROLLUP_KEYS).collect())
     for query, language in ((Q.sample_all_strata, None), (Q.sample_english, "en"), (Q.sample_russian, "ru")):
-        rows = query(spark, small_dir).select(*ROLLUP_KEYS).collect()
+        rows = query(spark, data_dir).select(*ROLLUP_KEYS).collect()
         drawn = Counter(tuple(r) for r in rows)
         assert all(combined[k] >= n for k, n in drawn.items())
         if language:
