@@ -41,10 +41,18 @@ class ReleaseStore:
     def write(self, kept: DataFrame) -> str:
         """Write the parts of every release present in ``kept`` as one new run."""
         run_id = stages.new_run_id()
-        rolled, presence = M.release_parts(kept)
-        # presence first: a run counts only once its rollup is written too
-        stages.write_stage(presence, f"{self.store_dir}/presence", run_id, partition_by=["dataset"])
-        stages.write_stage(rolled, f"{self.store_dir}/rolled", run_id, partition_by=["dataset"])
+        rolled, _ = M.release_parts(kept)
+        # A run counts only once both parts are written. The posts are read
+        # once: every kept post lies in some rollup row, so the language
+        # presence is taken from the rollup just written.
+        rolled_path = stages.write_stage(rolled, f"{self.store_dir}/rolled", run_id, partition_by=["dataset"])
+        written = stages.read_run(self.spark, rolled_path, rolled.schema)
+        stages.write_stage(
+            CL.language_presence(written, ("batch", "dataset", "user_screen_name")),
+            f"{self.store_dir}/presence",
+            run_id,
+            partition_by=["dataset"],
+        )
         return run_id
 
     def _runs(self, part: str) -> DataFrame:
