@@ -26,6 +26,10 @@ from postlens.plans import posts as P
 from postlens.sources import stages, tables
 
 COMBINED_COLUMNS = CL.ROLLUP_COLUMNS + ("quarter", "follower_strata")
+
+# Part of the saved combined table's key: raise it whenever the way the table
+# is computed changes, so a stage written by an older version is not reused.
+COMBINED_LAYOUT_VERSION = 1
 STRATA = ("quarter", "follower_strata")
 
 
@@ -137,10 +141,11 @@ def shared_screen_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A fingerprint of the input tables from their file listings (names, sizes, times).
 
-    Used to key the saved combined table, so that a rewritten input never reads
-    a stale stage. Only the file system listing is consulted; no data is read.
+    Used to key the saved combined table, together with the table's layout
+    version, so that a rewritten input never reads a stale stage. Only the file
+    system listing is consulted; no data is read.
     """
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(f"{COMBINED_LAYOUT_VERSION}|{','.join(COMBINED_COLUMNS)}\n".encode())
     for name in ("posts_raw", "release_csv", "release_files", "follower_bands"):
         listing = stages.file_listing(spark, tables.table_path(data_dir, name))
         if not listing:
