@@ -81,8 +81,12 @@ def write_stage(
 
 
 def write_csv(df: DataFrame, table_dir: str, run_id: str | None = None) -> str:
-    """Write ``df`` as CSV with a header, ``NA`` for NULL and quoted multi-line text."""
-    path = run_path(table_dir, run_id or new_run_id())
+    """Write ``df`` as CSV into a new run folder of ``table_dir`` (see :func:`write_csv_folder`)."""
+    return write_csv_folder(df, run_path(table_dir, run_id or new_run_id()))
+
+
+def write_csv_folder(df: DataFrame, path: str) -> str:
+    """Write ``df`` as CSV into the new folder ``path``: header, ``NA`` for NULL, quoted multi-line text."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
