@@ -1,9 +1,10 @@
 """Run one named query and write its result: the entry point for ``spark-submit``.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/scratch \\
-        -m postlens.cli merge_releases s3://bucket/archive s3://bucket/out/combined
+    zip -r postlens.zip postlens
+    spark-submit --py-files postlens.zip --conf spark.checkpoint.dir=hdfs:///shared/scratch \\
+        postlens/cli.py merge_releases s3://bucket/archive s3://bucket/out/combined
 
-(or ``spark-submit path/to/postlens/cli.py ...``). Every public function of
+(``python -m postlens.cli ...`` does the same in a local session). Every public function of
 ``postlens.plans.queries`` and the stream entry points of
 ``postlens.streaming.jobs`` is a query; ``--list`` prints their names. The
 result is written to a new folder (an existing one is an error), as Parquet or
