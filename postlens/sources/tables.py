@@ -89,10 +89,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     the first shuffle in one task. Filters and column selections still reach
     the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def posts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
