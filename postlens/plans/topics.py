@@ -81,10 +81,21 @@ def top_terms(long: DataFrame, k: int, buckets: int = TERM_BUCKETS) -> DataFrame
     return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def topic_trends(kept: DataFrame, k: int = 25) -> DataFrame:
-    """Top ``k`` terms per language and election period with post share, rank and lift."""
+def term_quarter_counts(kept: DataFrame) -> DataFrame:
+    """Posts per language, election period, quarter and term (one partially aggregated pass)."""
+    return post_terms(kept).groupBy("tweet_language", "period", "quarter", "term").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+
+
+def topic_trends(kept: DataFrame, k: int = 25, counts: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` terms per language and election period with post share, rank and lift.
+
+    ``counts`` may give :func:`term_quarter_counts` of ``kept`` when the
+    caller reuses them.
+    """
     periods = ("before_election", "after_election")
-    dated = post_terms(kept)
+    counts = term_quarter_counts(kept) if counts is None else counts
     # Posts per language and period: a handful of rows (kept languages x two periods).
     totals = (
         kept.where(F.col("date").isNotNull())
@@ -92,8 +103,8 @@ def topic_trends(kept: DataFrame, k: int = 25) -> DataFrame:
         .agg(*[F.count_if(F.col("date") < F.lit(ELECTION_DAY)).alias(periods[0]),
                F.count_if(F.col("date") >= F.lit(ELECTION_DAY)).alias(periods[1])])
     )
-    per_term = dated.groupBy("tweet_language", "term").agg(
-        *[F.count_if(F.col("period") == p).alias(f"n_{p}") for p in periods]
+    per_term = counts.groupBy("tweet_language", "term").agg(
+        *[F.coalesce(F.sum(F.when(F.col("period") == p, F.col("posts"))), F.lit(0)).alias(f"n_{p}") for p in periods]
     )
     joined = per_term.join(F.broadcast(totals), "tweet_language")
     entries = []
@@ -121,8 +132,10 @@ def quarterly_term_counts(kept: DataFrame, k: int = 25) -> DataFrame:
 
     The terms are those :func:`topic_trends` ranks in the top ``k`` of either
     election period. That table holds at most ``k`` terms per language and
-    period, so it is broadcast to the per-post terms.
+    period, so it is broadcast. Both steps read the same term counts, so the
+    posts' text is scanned once and its shuffle reused.
     """
-    top = topic_trends(kept, k).select("tweet_language", "term").distinct()
-    terms = post_terms(kept).join(F.broadcast(top), ["tweet_language", "term"])
-    return terms.groupBy("tweet_language", "quarter", "term").agg(F.count(F.lit(1)).alias("posts"))
+    counts = term_quarter_counts(kept)
+    top = topic_trends(kept, k, counts).select("tweet_language", "term").distinct()
+    chosen = counts.join(F.broadcast(top), ["tweet_language", "term"])
+    return chosen.groupBy("tweet_language", "quarter", "term").agg(F.sum("posts").cast("bigint").alias("posts"))
