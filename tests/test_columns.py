@@ -63,6 +63,7 @@ def test_calendar_fields(spark):
 
 
 def test_missing_and_clean_text(spark):
+    # Made-up profile locations for the test.
     values = ["  Moscow ", "", "NA", " NA ", None, "Москва 🙂"]
     assert _one_col(spark, values, C.clean_text) == ["Moscow", None, None, None, None, "Москва 🙂"]
 
@@ -73,6 +74,7 @@ def test_name_type_by_length(spark):
 
 
 def test_account_class_counts_anon_prefix_as_anonymous(spark):
+    # Made-up handles for the test.
     values = ["ANON-3", "ANONreal", "anon-3", "Nuta_e"]
     assert _one_col(spark, values, C.account_class) == [
         "Anonymous users",

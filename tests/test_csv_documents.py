@@ -72,6 +72,7 @@ def test_line_numbers_follow_file_order(spark):
 
 
 def test_malformed_records_are_quarantined(spark):
+    # Deliberately malformed records, made up for the test.
     header = ",".join(HEADER)
     good = ",".join(RECORDS[0][:1] + ["user_a"] + [""] * (len(HEADER) - 2))
     too_many = good + ",extra"
