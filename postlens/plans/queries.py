@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from postlens.plans import audits as A
 from postlens.plans import cleaning as CL
-from postlens.plans import incremental as INC
 from postlens.plans import jobs as J
 from postlens.plans import merging as M
 from postlens.plans import posts as P
@@ -149,12 +148,6 @@ def assign_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pos.select(*CL.ROLLUP_KEYS, "quarter", "follower_strata", "band_pos")
 
 
-def add_release_incremental(spark: SparkSession, data_dir: str, release: str = "rel_2020_08") -> DataFrame:
-    store_dir = stages.work_dir(spark, "incremental", stages.new_run_id())
-    store = INC.build_store(spark, data_dir, store_dir, exclude=[release])
-    return INC.add_release(spark, data_dir, store, release)
-
-
 def export_combined_deidentified(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _ = J.export_combined(_days(spark, data_dir), _job_dir(spark, "export_combined"))
     return out

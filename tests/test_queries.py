@@ -59,14 +59,6 @@ def test_sample_and_export_writes_four_deidentified_tables(spark, small_dir):
     assert counts == {k: v for k, v in want.items() if v > 0}
 
 
-def test_incremental_release_equals_full_rebuild(spark, small_dir, odd_dir):
-    for folder in (small_dir, odd_dir):
-        inc = Q.add_release_incremental(spark, folder)
-        full = Q.merge_releases(spark, folder)
-        assert inc.columns == full.columns
-        assert rows_of(inc.toPandas()) == rows_of(full.toPandas())
-
-
 def test_strata_cell_sizes_agree_with_the_plan(spark, small_dir):
     wide = Q.strata_cell_sizes(spark, small_dir)
     plan = Q.sample_size_plan(spark, small_dir)
