@@ -12,7 +12,9 @@ of the table. Instead the hash's top bits put each row in one of 4096 ordered
 buckets; a small table of per-bucket counts gives, for each stratum, the
 boundary bucket and how many of its rows to take. Rows below the boundary are
 kept with no shuffle at all; only the boundary bucket (about n / 4096 rows of a
-stratum) is ranked by a window.
+stratum) is ranked by a window. The boundary table (one row per stratum) is
+checkpointed before its size is checked, so the per-bucket counts over the
+whole input are computed once, not again for the join.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.columns import null_safe_key
 from postlens.operators.lookups import broadcast_if_small
+from postlens.sources.stages import checkpoint_reliably
 
 DEFAULT_SEED = 85107
 BUCKET_BITS = 12
@@ -86,7 +89,7 @@ def exact_stratified_sample(
         F.col("_b").alias("_cut"),
         (F.col("_k") - F.col("_before")).alias("_take"),
     )
-    boundary = broadcast_if_small(boundary)
+    boundary = broadcast_if_small(checkpoint_reliably(boundary))
     cond = None
     for i, s in enumerate(strata):
         c = hashed[s].eqNullSafe(boundary[f"_s{i}"])
