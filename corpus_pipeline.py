@@ -7,11 +7,10 @@ checkpoint folder and read again by the next one, so a lost executor never repea
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens.llm.common import keep, read_table
 from postlens.llm.decontamination import decontaminate
-from postlens.llm.line_dedup import deduplicate_lines
+from postlens.llm.line_dedup import without_repeated_lines
 from postlens.llm.mixing import mixed_documents
 from postlens.llm.quality import good_documents
 from postlens.llm.simhash import without_near_duplicates
@@ -23,12 +22,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(_spark: SparkSession, docs: DataFrame, _sf_dir: str) -> DataFrame:
-    """Take lines that five documents share out of all but one of them. A document whose lines all go is dropped."""
-    kept = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    texts = deduplicate_lines(kept).select(F.col("doc_id").alias("of"), "kept", "n_lines", "n_dropped")
-    joined = docs.join(texts.where("n_dropped < n_lines"), F.col("doc_id") == F.col("of"))
-    return joined.select(*[F.col("kept").alias("text") if c == "text" else
-                           F.char_length("kept").cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns])
+    """Take lines that five documents share out of all but one of them."""
+    return without_repeated_lines(docs)
 
 
 def drop_near_duplicates(_spark: SparkSession, docs: DataFrame, _sf_dir: str) -> DataFrame:

@@ -48,6 +48,14 @@ def dropped_lines(documents: DataFrame, min_length: int = 40, min_documents: int
         F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
 
+def kept_text(text: Column, dropped: Column) -> Column:
+    """A text without the lines that its bitmap drops. Without a bitmap, the text as it is."""
+    def stays(_line: Column, i: Column) -> Column:
+        return F.coalesce(F.getbit(F.try_element_at(dropped, F.floor(i / 64)), i % 64), F.lit(0)) == 0
+
+    return F.when(dropped.isNull(), text).otherwise(F.array_join(F.filter(split_lines(text), stays), "\n"))
+
+
 def deduplicate_lines(documents: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
     """doc_id, n_lines, n_dropped and the `kept` text of every document.
 
@@ -55,20 +63,22 @@ def deduplicate_lines(documents: DataFrame, min_length: int = 40, min_documents:
     an id keep all lines. An empty table gives an empty result.
     """
     texts = documents.select("doc_id", "text")
-    bitmaps = dropped_lines(texts, min_length, min_documents)
-    joined = texts.join(bitmaps, "doc_id", "left").withColumn("lines", split_lines(F.col("text")))
-
-    def stays(_line: Column, i: Column) -> Column:
-        bits = F.try_element_at("dropped", F.floor(i / 64))
-        return F.coalesce(F.getbit(bits, i % 64), F.lit(0)) == 0
-
-    clean = F.col("dropped").isNull()
+    joined = texts.join(dropped_lines(texts, min_length, min_documents), "doc_id", "left")
     dropped = F.aggregate(F.map_values("dropped"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
     return joined.select(
-        "doc_id", F.size("lines").cast("long").alias("n_lines"),
-        F.when(clean, F.lit(0)).otherwise(dropped).cast("long").alias("n_dropped"),
-        F.when(clean, F.coalesce("text", F.lit(""))).otherwise(
-            F.array_join(F.filter("lines", stays), "\n")).alias("kept"))
+        "doc_id", F.size(split_lines(F.col("text"))).cast("long").alias("n_lines"),
+        F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(kept_text(F.col("text"), F.col("dropped")), F.lit("")).alias("kept"))
+
+
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
+    """The documents with the lines that they keep, and n_chars to match. Every document stays, even with no line."""
+    bitmaps = dropped_lines(documents).select(F.col("doc_id").alias("of"), "dropped")
+    rows = documents.select(F.struct("*").alias("document")).join(bitmaps, F.col("document.doc_id") == F.col("of"), "left")
+    text = kept_text(F.col("document.text"), F.col("dropped"))
+    new = {"text": text, "n_chars": F.when(F.col("dropped").isNull(), F.col("document.n_chars"))
+           .otherwise(F.char_length(text).cast("long"))}
+    return rows.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import collections
 
-from postlens.llm.line_dedup import deduplicate_lines
+from postlens.llm.line_dedup import deduplicate_lines, without_repeated_lines
 
 SPACE = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -31,6 +31,14 @@ def test_same_as_brute_force(table, odd_rows):
     assert sum(r[2] for r in found) == 12
 
 
+def test_rewritten_documents(table, odd_rows):
+    documents = table(odd_rows)
+    rewritten = without_repeated_lines(documents)
+    assert rewritten.columns == documents.columns
+    found = sorted((r.doc_id, r.text or "") for r in rewritten.collect())
+    assert found == [(r[0], r[3]) for r in brute_force(odd_rows)]
+
+
 def test_documents_with_many_lines(table):
     line = "a line that is long enough to count as repeated, number {}"
     rows = [(i, "\n".join(line.format(n) for n in range(i, 200 + i))) for i in range(8)]

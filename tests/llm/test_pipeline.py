@@ -15,7 +15,7 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_root):
         docs = corpus_pipeline.keep(stage(spark, docs, folder))
         assert docs.dtypes == columns
         after = docs.count()
-        assert (after > before / 2) if name != "lines" else (after <= before)
+        assert after == before if name == "lines" else after > before / 2
         before = after
 
 
