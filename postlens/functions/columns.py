@@ -7,7 +7,7 @@ Python per row. Parsing never raises under ANSI mode: bad input becomes NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,9 +120,12 @@ def dataset_from_filename(name: Column | str) -> Column:
     return F.regexp_replace(stripped, RELEASE_SUFFIX_PATTERN, "")
 
 
-def bilingual_label(has_en: Column | str, has_ru: Column | str) -> Column:
-    """``Bilingual`` when an account wrote in both kept languages, else ``One Language``."""
-    return F.when(_col(has_en) & _col(has_ru), "Bilingual").otherwise("One Language")
+def bilingual_label(first_language: Column | str, last_language: Column | str) -> Column:
+    """``Bilingual`` when an account wrote in more than one kept language, else ``One Language``.
+
+    The arguments are the first and the last of its languages by code.
+    """
+    return F.when(_col(first_language) != _col(last_language), "Bilingual").otherwise("One Language")
 
 
 def account_class(user_name: Column | str) -> Column:
@@ -185,29 +188,6 @@ def format_plain(c: Column | str) -> Column:
     return F.coalesce(as_int, dec)
 
 
-def first_present(*cols: Column | str) -> Column:
-    """The first non-NULL argument."""
-    return F.coalesce(*[_col(c) for c in cols])
-
-
-def follower_band_case(
-    value: Column | str, bands: Iterable[tuple[int, str, float, float]]
-) -> tuple[Column, Column]:
-    """Band label and position of the first closed range ``lo <= value <= hi``.
-
-    ``bands`` holds ``(position, label, lo, hi)`` tuples. Values in a gap
-    between bands, outside all bands or NULL get NULL for both.
-    """
-    v = _col(value)
-    label: Column = F.lit(None).cast("string")
-    pos: Column = F.lit(None).cast("int")
-    for band_pos, band_label, lo, hi in sorted(bands, reverse=True):
-        hit = v.between(F.lit(lo), F.lit(hi))
-        label = F.when(hit, F.lit(band_label)).otherwise(label)
-        pos = F.when(hit, F.lit(int(band_pos))).otherwise(pos)
-    return label, pos
-
-
 def null_safe_key(*cols: Column | str) -> list[Column]:
     """Columns plus NULL markers, so that a hash tells ``(a, NULL)`` from ``(NULL, a)``."""
     out: list[Column] = []

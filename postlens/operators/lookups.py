@@ -7,17 +7,13 @@ into a broadcast at run time from real sizes, and splits when skewed).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from postlens.functions.columns import follower_band_case
+from pyspark.sql.types import ArrayType
 
 # Largest lookup (in rows) that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 100_000
 
-# Largest band table turned into an inline CASE expression.
-INLINE_BANDS_MAX_ROWS = 256
-
 
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
     """Row count of ``df`` if it is at most ``limit``, else None. Reads at most limit+1 rows."""
@@ -54,47 +50,17 @@ def assign_bands(
     label_col: str = "follower_strata",
     pos_col: str | None = None,
 ) -> DataFrame:
-    """Add the label (and optionally the position) of the closed band holding ``value``.
+    """Add the label (and optionally the position) of the first closed band holding ``value``.
 
-    ``bands`` has columns ``band_pos, label, lo, hi``. A value in a gap between
-    bands, outside every band or NULL gets NULL. Small band tables (the usual
-    case: a handful of rows) become an inline CASE expression with no join.
-    Larger ones use an exact equi-join on a logarithmic bucket of the value:
-    each band is listed under the buckets it spans, so a value meets only the
-    bands of its own bucket.
+    ``bands`` has columns ``band_pos, label, lo, hi``, and bands are tried in the order of ``band_pos``. A value in a
+    gap between bands, outside every band or NULL gets NULL. The bands (a short list of levels) enter the plan as
+    one constant array, so no join can double a row where bands overlap.
     """
-    if row_count_at_most(bands, INLINE_BANDS_MAX_ROWS) is not None:
-        rows = bands.select("band_pos", "label", "lo", "hi").collect()
-        label, pos = follower_band_case(
-            F.col(value), [(r.band_pos, r.label, r.lo, r.hi) for r in rows]
-        )
-        out = df.withColumn(label_col, label)
-        return out.withColumn(pos_col, pos) if pos_col else out
-    return _assign_bands_by_bucket(df, value, bands, label_col, pos_col)
-
-
-def _log_bucket(x: Column) -> Column:
-    """Signed binary-logarithm bucket: monotone, about 130 buckets over all doubles."""
-    mag = F.floor(F.log2(F.abs(x) + 1.0)).cast("int")
-    return F.when(x < 0, -mag - 1).otherwise(mag)
-
-
-def _assign_bands_by_bucket(
-    df: DataFrame, value: str, bands: DataFrame, label_col: str, pos_col: str | None
-) -> DataFrame:
-    spans = bands.select(
-        "band_pos",
-        "label",
-        "lo",
-        "hi",
-        F.explode(F.sequence(_log_bucket(F.col("lo")), _log_bucket(F.col("hi")))).alias("_bucket"),
-    )
-    keyed = df.withColumn("_bucket", _log_bucket(F.col(value).cast("double")))
-    cond = (keyed["_bucket"] == spans["_bucket"]) & keyed[value].between(spans["lo"], spans["hi"])
-    joined = keyed.join(spans, cond, "left")
-    out = joined.withColumnRenamed("label", label_col)
-    drop = ["lo", "hi"] + ([] if pos_col else ["band_pos"])
-    out = out.drop(spans["_bucket"]).drop(keyed["_bucket"]).drop(*drop)
-    if pos_col:
-        out = out.withColumnRenamed("band_pos", pos_col)
-    return out
+    schema = bands.select("band_pos", "label", "lo", "hi").schema
+    rows = bands.select(*schema.names).orderBy(*schema.names).collect()
+    levels = F.array(*[
+        F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema]) for row in rows
+    ]).cast(ArrayType(schema))
+    band = F.get(F.filter(levels, lambda b: F.col(value).between(b["lo"], b["hi"])), F.lit(0))
+    out = df.withColumn(label_col, band["label"])
+    return out.withColumn(pos_col, band["band_pos"]) if pos_col else out

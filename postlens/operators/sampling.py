@@ -10,11 +10,11 @@ names are independent.
 Plan. Sorting a stratum in one task would not survive a stratum holding a third
 of the table. Instead the hash's top bits put each row in one of 4096 ordered
 buckets; a small table of per-bucket counts gives, for each stratum, the
-boundary bucket and how many of its rows to take. Rows below the boundary are
-kept with no shuffle at all; only the boundary bucket (about n / 4096 rows of a
-stratum) is ranked by a window. The boundary table (one row per stratum) is
-checkpointed before its size is checked, so the per-bucket counts over the
-whole input are computed once, not again for the join.
+boundary bucket and how many of its rows to take. Only the hashes in that bucket
+are ordered, without the rows they stand for, to find the last hash of the
+sample. The table is then filtered once by that hash. Both small tables (one row
+per stratum) are checkpointed, so their size can be checked without counting
+the input again.
 """
 
 from __future__ import annotations
@@ -89,20 +89,26 @@ def exact_stratified_sample(
         F.col("_b").alias("_cut"),
         (F.col("_k") - F.col("_before")).alias("_take"),
     )
-    boundary = broadcast_if_small(checkpoint_reliably(boundary))
-    cond = None
-    for i, s in enumerate(strata):
-        c = hashed[s].eqNullSafe(boundary[f"_s{i}"])
-        cond = c if cond is None else cond & c
-    joined = hashed.join(boundary, cond, "inner")
-
-    below = joined.where(F.col("_b") < F.col("_cut")).select(*out_cols)
-    at_cut = joined.where(F.col("_b") == F.col("_cut"))
-    ranked = at_cut.withColumn(
-        "_r",
-        F.row_number().over(
-            Window.partitionBy(*strata).orderBy("_h", *[F.col(k).asc_nulls_last() for k in keys])
-        ),
+    boundary = checkpoint_reliably(boundary)
+
+    def of_stratum(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+        cond = F.lit(True)
+        for i, s in enumerate(strata):
+            cond = cond & rows[s].eqNullSafe(cuts[f"_s{i}"])
+        return rows.join(broadcast_if_small(cuts), cond)
+
+    # The hash at which each stratum's sample ends. Only hashes of the boundary bucket are ordered.
+    names = [f"_s{i}" for i in range(len(strata))]
+    by_hash = of_stratum(hashed, boundary).where("_b = _cut").groupBy(*names, "_take", "_h").agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    edge = ranked.where(F.col("_r") <= F.col("_take")).select(*out_cols)
-    return below.unionByName(edge)
+    up_to = F.sum("_c").over(Window.partitionBy(*names).orderBy("_h")) if names else F.sum("_c").over(Window.orderBy("_h"))
+    last = by_hash.withColumn("_sum", up_to).where("_sum >= _take and _sum - _c < _take").select(
+        *names, F.col("_h").alias("_last"), (F.col("_take") - F.col("_sum") + F.col("_c")).alias("_equal")
+    )
+    joined = of_stratum(hashed, checkpoint_reliably(last))
+    below = joined.where("_h < _last").select(*out_cols)
+    # Rows that share the last hash: one per stratum, unless keys repeat.
+    order = Window.partitionBy(*strata).orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+    edge = joined.where("_h = _last").withColumn("_r", F.row_number().over(order)).where("_r <= _equal")
+    return below.unionByName(edge.select(*out_cols))

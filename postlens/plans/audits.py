@@ -7,7 +7,7 @@ step shrinks the data before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import columns as C
@@ -61,17 +61,13 @@ def raw_value_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def release_labels(raw: DataFrame, csv_records: DataFrame) -> DataFrame:
-    """Release label and record count of every release file."""
-    from_raw = raw.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    from_csv = csv_records.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    files = from_raw.unionByName(from_csv).groupBy("file_name").agg(
-        F.sum("records").cast("bigint").alias("records")
-    )
+def release_labels(raw: DataFrame, docs: DataFrame, csv_records: DataFrame) -> DataFrame:
+    """Release label and record count of every release file, files without a record included."""
+    counts = raw.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("records"))
+    counts = counts.unionByName(
+        csv_records.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("records"))
+    ).unionByName(docs.select("file_name", F.lit(0).cast("bigint").alias("records")))
+    files = counts.groupBy("file_name").agg(F.sum("records").cast("bigint").alias("records"))
     return files.select("file_name", C.dataset_from_filename("file_name").alias("dataset"), "records")
 
 
@@ -93,12 +89,42 @@ def language_mix_by_dataset(raw: DataFrame, release_files: DataFrame) -> DataFra
 
 
 def repeated_post_audit(raw: DataFrame) -> DataFrame:
-    """Post ids on more than one row: rows, files, and byte-identical re-deliveries."""
-    per_id = raw.groupBy("tweetid").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct("source_file", "line_no").alias("_places"),
+    """Post ids on more than one row: rows, files, and byte-identical re-deliveries.
+
+    Places, then files, then ids are counted, each from the counts before it.
+    """
+    places = raw.groupBy("tweetid", "source_file", "line_no").agg(F.count(F.lit(1)).alias("rows"))
+    files = places.groupBy("tweetid", "source_file").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("places")
+    )
+    ids = files.groupBy("tweetid").agg(
+        F.sum("rows").alias("rows"), F.count("source_file").alias("files"), F.sum("places").alias("places")
     )
-    return per_id.where(F.col("rows") > 1).select(
-        "tweetid", "rows", "files", (F.col("rows") - F.col("_places")).alias("exact_repeats")
+    return ids.where(F.col("rows") > 1).select(
+        "tweetid", "rows", "files", (F.col("rows") - F.col("places")).alias("exact_repeats")
     )
+
+
+CURRENT_COLUMNS = (
+    "tweetid", "source_file", "dataset", "user_screen_name", "user_reported_location", "follower_count",
+    "account_creation_date", "tweet_language", "tweet_text", "date_time", "quote_count", "reply_count", "like_count",
+    "retweet_count",
+)
+
+
+def current_posts(typed: DataFrame, release_files: DataFrame) -> DataFrame:
+    """One current version of every post: the one in the file released last, and how many files hold the post.
+
+    Files of one day are ordered by name, records of a file by line. A file that isn't listed counts as oldest.
+    Records without an id can't be matched, so each keeps a row of its own.
+    """
+    released = broadcast_if_small(release_files.select(F.col("file_name").alias("_file"), "released"))
+    known = typed.where("tweetid is not null").join(released, F.col("source_file") == F.col("_file"), "left")
+    post = Window.partitionBy("tweetid")
+    newest = post.orderBy(F.desc_nulls_last("released"), F.desc("source_file"), F.desc("line_no"))
+    ranked = known.withColumns({
+        "_rank": F.row_number().over(newest), "files": F.size(F.collect_set("source_file").over(post)).cast("bigint"),
+    })
+    single = typed.where("tweetid is null").withColumn("files", F.lit(1).cast("bigint"))
+    return ranked.where("_rank = 1").select(*CURRENT_COLUMNS, "files").unionByName(
+        single.select(*CURRENT_COLUMNS, "files"))

@@ -10,11 +10,13 @@ crosses exactly one shuffle and the join sees the rollup, not the posts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import columns as C
-from postlens.operators.lookups import lookup_join
+from postlens.operators.lookups import broadcast_if_small, lookup_join
 from postlens.operators.numbering import number_sorted_keys
 from postlens.plans import posts as P
 from postlens.sources.stages import checkpoint_reliably
@@ -76,9 +78,9 @@ INTERACTIONS_PER_POST = "per_post"
 INTERACTIONS_BATCH_TOTAL = "batch_total"
 
 
-def kept_posts(typed: DataFrame) -> DataFrame:
-    """Posts in English or Russian, with calendar fields and name type."""
-    kept = typed.where(C.is_kept_language("tweet_language"))
+def kept_posts(typed: DataFrame, languages: Sequence[str] = C.KEPT_LANGUAGES) -> DataFrame:
+    """Posts in the chosen languages (English and Russian), with calendar fields and name type."""
+    kept = typed.where(C.is_kept_language("tweet_language", languages))
     return kept.withColumns(
         {
             "date": C.post_date("date_time"),
@@ -102,10 +104,16 @@ def account_aliases(names: DataFrame, offset: int = 0) -> DataFrame:
 
 
 def language_presence(kept: DataFrame, keys: tuple[str, ...] = ("user_screen_name",)) -> DataFrame:
-    """Whether each screen name wrote in English and in Russian (``_has_en``, ``_has_ru``)."""
+    """The first and last language by code of each screen name; they differ if it wrote in more than one."""
     return kept.groupBy(*keys).agg(
-        F.max(F.col("tweet_language") == "en").alias("_has_en"),
-        F.max(F.col("tweet_language") == "ru").alias("_has_ru"),
+        F.min("tweet_language").alias("_first_language"), F.max("tweet_language").alias("_last_language")
+    )
+
+
+def merge_presence(presence: DataFrame, *keys: str) -> DataFrame:
+    """Language presence over several releases or arrivals."""
+    return presence.groupBy(*keys).agg(
+        F.min("_first_language").alias("_first_language"), F.max("_last_language").alias("_last_language")
     )
 
 
@@ -120,7 +128,7 @@ def accounts_from_presence(per_name: DataFrame, offset: int = 0) -> DataFrame:
         per_name, aliases.withColumnRenamed("user_screen_name", "_name"), "user_screen_name", "_name"
     ).withColumn("user_name", F.coalesce("_alias", "user_screen_name"))
     flags = named.groupBy("user_name").agg(
-        C.bilingual_label(F.max("_has_en"), F.max("_has_ru")).alias("bilingual_account")
+        C.bilingual_label(F.min("_first_language"), F.max("_last_language")).alias("bilingual_account")
     )
     return named.join(flags, "user_name").select("user_screen_name", "user_name", "bilingual_account")
 
@@ -129,7 +137,7 @@ def batch_accounts(kept: DataFrame, offset: int = 0) -> DataFrame:
     """One row per screen name of the batch: ``user_screen_name, user_name, bilingual_account``.
 
     The bilingual class is decided per ``user_name`` from the batch's own
-    English and Russian posts. The per-name presence (one small row per screen
+    posts. The per-name presence (one small row per screen
     name) is saved once, so the posts are read a single time for all of it.
     """
     return accounts_from_presence(checkpoint_reliably(language_presence(kept)), offset)
@@ -235,12 +243,24 @@ def reply_missing_rate(kept: DataFrame) -> DataFrame:
 
 
 def first_post_per_account(kept: DataFrame) -> DataFrame:
-    """The whole first record of each screen name in file order."""
+    """The whole first record of each screen name in file order.
+
+    First positions are found without the text. Only the records at these positions are then grouped, so that one
+    delivered twice counts once.
+    """
     cols = ("source_file", "line_no", "user_name_type", "tweet_language", "date_time", "tweet_text")
-    first = kept.groupBy("user_screen_name").agg(
-        F.min_by(F.struct(*cols), F.struct("source_file", "line_no")).alias("_first")
+    first = kept.groupBy(F.col("user_screen_name").alias("_name")).agg(
+        F.min(F.struct("source_file", "line_no")).alias("_place")
+    )
+    cond = (
+        F.col("user_screen_name").eqNullSafe(F.col("_name"))
+        & (F.col("source_file") == F.col("_place.source_file"))
+        & (F.col("line_no") == F.col("_place.line_no"))
+    )
+    found = kept.join(broadcast_if_small(first), cond).groupBy("user_screen_name").agg(
+        F.get(F.collect_list(F.struct(*cols)), F.lit(0)).alias("_first")
     )
-    return first.select("user_screen_name", *[F.col("_first")[c].alias(c) for c in cols])
+    return found.select("user_screen_name", *[F.col("_first")[c].alias(c) for c in cols])
 
 
 def account_type_counts(kept_all: DataFrame) -> DataFrame:
@@ -255,8 +275,9 @@ def account_type_counts(kept_all: DataFrame) -> DataFrame:
 
 
 def shared_accounts(kept_original: DataFrame, kept_new: DataFrame) -> DataFrame:
-    """Screen names present in both batches (NULL matches NULL)."""
-    return kept_original.select("user_screen_name").intersect(kept_new.select("user_screen_name"))
+    """Screen names present in both batches (NULL matches NULL). Names are made distinct before they are joined."""
+    names = [kept.select("user_screen_name").distinct() for kept in (kept_original, kept_new)]
+    return names[0].intersect(names[1])
 
 
 def account_dates(kept_original: DataFrame, kept_new: DataFrame) -> DataFrame:
@@ -286,11 +307,13 @@ class BatchCleaning:
         batch: str,
         offset: int | None = None,
         csv_records: DataFrame | None = None,
+        typed: DataFrame | None = None,
+        languages: Sequence[str] = C.KEPT_LANGUAGES,
     ):
         self.batch = batch
         self.offset = P.ALIAS_OFFSETS[batch] if offset is None else offset
-        self.typed = P.batch_posts(spark, data_dir, batch, csv_records=csv_records)
-        self.kept = kept_posts(self.typed)
+        self.typed = P.batch_posts(spark, data_dir, batch, csv_records=csv_records) if typed is None else typed
+        self.kept = kept_posts(self.typed, languages)
         self._accounts: DataFrame | None = None
 
     @property

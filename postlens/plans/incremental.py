@@ -9,7 +9,7 @@ release, the newest run present in both parts, so:
 * adding a release reads and aggregates only that release's posts;
 * re-applying a release replaces its rows (an upsert by the account-day key,
   whose ``dataset`` is the release) and changes nothing else;
-* a run stopped between the two writes is ignored until it is rerun.
+* a run stopped during or between the two writes is ignored until it is rerun.
 
 Account facts are then recomputed from the presence table alone (one row per
 account and release): bilingual classes over the whole enlarged batch, and
@@ -60,9 +60,11 @@ class ReleaseStore:
 
     def current(self) -> tuple[DataFrame, DataFrame]:
         """The rollup and presence parts of the newest complete run of each release."""
+        complete = set.intersection(*(set(stages.complete_runs(self.spark, f"{self.store_dir}/{p}")) for p in PARTS))
         runs = None
         for part in PARTS:
-            r = self._runs(part).select("dataset", stages.RUN_COLUMN).distinct()
+            r = self._runs(part).where(F.col(stages.RUN_COLUMN).isin(sorted(complete)))
+            r = r.select("dataset", stages.RUN_COLUMN).distinct()
             runs = r if runs is None else runs.join(r, ["dataset", stages.RUN_COLUMN])
         latest = runs.groupBy("dataset").agg(F.max(stages.RUN_COLUMN).alias("_latest"))
         latest = broadcast_if_small(latest)  # one row per release

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import columns as C
-from postlens.operators.lookups import assign_bands, broadcast_if_small
+from postlens.operators.lookups import assign_bands, broadcast_if_small, lookup_join
 from postlens.operators.numbering import number_sorted_keys
 from postlens.plans import cleaning as CL
 from postlens.plans import posts as P
@@ -66,9 +66,7 @@ def account_facts(presence: DataFrame) -> DataFrame:
     """
     # Saved once: the batch classes and the global numbering all read it.
     per_name = stages.checkpoint_reliably(
-        presence.groupBy("batch", "user_screen_name").agg(
-            F.max("_has_en").alias("_has_en"), F.max("_has_ru").alias("_has_ru")
-        )
+        CL.merge_presence(presence, "batch", "user_screen_name")
     )
     acct = None
     for batch, offset in P.ALIAS_OFFSETS.items():
@@ -160,6 +158,12 @@ def combined_dir(spark: SparkSession, data_dir: str) -> str:
     return stages.work_dir(spark, "combined", input_fingerprint(spark, data_dir))
 
 
+def write_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all releases into a new run of the saved combined table, and read it back."""
+    path = stages.write_stage(merge_releases(spark, data_dir), combined_dir(spark, data_dir))
+    return stages.read_run(spark, path)
+
+
 def combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table, read from its saved stage (built on first use).
 
@@ -168,10 +172,18 @@ def combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table_dir = combined_dir(spark, data_dir)
     if not stages.stage_exists(spark, table_dir):
-        stages.write_stage(merge_releases(spark, data_dir), table_dir)
+        return write_combined(spark, data_dir)
     return stages.read_stage(spark, table_dir)
 
 
+def renumber_aliases(days: DataFrame) -> DataFrame:
+    """The combined table with hashed accounts numbered afresh, without gaps, over the names it holds."""
+    aliases = global_aliases(days).select(F.col("user_screen_name").alias("_name"), F.col("user_name").alias("_alias"))
+    user_name = F.coalesce("_alias", "user_screen_name").alias("user_name")
+    return lookup_join(days, aliases, "user_screen_name", "_name").select(
+        *[user_name if c == "user_name" else c for c in days.columns])
+
+
 def shared_names_of(days: DataFrame) -> DataFrame:
     """Screen names with account-day rows in both batches (NULL matches NULL).
 

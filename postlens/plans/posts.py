@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import columns as C
-from postlens.operators.lookups import row_count_at_most
 from postlens.sources import csv_documents, tables
 
 ORIGINAL = "original"
@@ -24,9 +23,6 @@ BATCHES = (ORIGINAL, NEW)
 # numbered after the hashed accounts of the original archive.
 ALIAS_OFFSETS = {ORIGINAL: 0, NEW: 2942}
 
-# Largest release-file list kept as literals in the plan (pushed into the scan).
-INLINE_FILES_MAX_ROWS = 10_000
-
 TYPED_COLUMNS = (
     "tweetid",
     "source_file",
@@ -52,25 +48,18 @@ TYPED_COLUMNS = (
 class ReleaseFiles:
     """Batch and release label of each release file.
 
-    Built from the small ``release_files`` lookup: as plan literals when it is
-    small (so the batch filter reaches the Parquet scan), otherwise kept as a
-    table for a join.
+    The ``release_files`` lookup (one short row per file, like a folder listing) becomes literals in the plan, so the
+    batch filter always reaches the Parquet scan.
     """
 
-    table: DataFrame
-    rows: tuple[tuple[str, str, str], ...] | None
+    rows: tuple[tuple[str, str, str], ...]
 
     @classmethod
     def load(cls, release_files: DataFrame) -> ReleaseFiles:
         table = release_files.select("file_name", "batch", "dataset")
-        if row_count_at_most(table, INLINE_FILES_MAX_ROWS) is None:
-            return cls(table, None)
-        rows = tuple((r.file_name, r.batch, r.dataset) for r in table.collect())
-        return cls(table, rows)
-
-    def files_of(self, batch: str) -> list[str] | None:
-        if self.rows is None:
-            return None
+        return cls(tuple((r.file_name, r.batch, r.dataset) for r in table.toLocalIterator()))
+
+    def files_of(self, batch: str) -> list[str]:
         return [f for f, b, _ in self.rows if b == batch]
 
     def label_columns(self, df: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -79,24 +68,14 @@ class ReleaseFiles:
         ``dataset`` is ``original`` for the first archive and the release label
         of the file otherwise.
         """
-        f = F.col(file_col)
-        if self.rows is not None:
-            batch: Column = F.lit(None).cast("string")
-            dataset: Column = F.lit(None).cast("string")
-            if self.rows:
-                pairs = [(r[0], r[1], ORIGINAL if r[1] == ORIGINAL else r[2]) for r in self.rows]
-                batch = F.try_element_at(F.create_map(*[F.lit(x) for p in pairs for x in p[:2]]), f)
-                dataset = F.try_element_at(
-                    F.create_map(*[F.lit(x) for p in pairs for x in (p[0], p[2])]), f
-                )
-            return df.withColumn("batch", batch).withColumn("dataset", dataset)
-        lookup = self.table.select(
-            F.col("file_name").alias("_file"),
-            F.col("batch"),
-            F.when(F.col("batch") == ORIGINAL, F.lit(ORIGINAL)).otherwise(F.col("dataset")).alias("dataset"),
-        )
-        joined = df.join(lookup, f == lookup["_file"], "left")
-        return joined.drop("_file")
+        batch: Column = F.lit(None).cast("string")
+        dataset: Column = F.lit(None).cast("string")
+        if self.rows:
+            f = F.col(file_col)
+            labels = [(name, b, ORIGINAL if b == ORIGINAL else d) for name, b, d in self.rows]
+            batch = F.try_element_at(F.create_map(*[F.lit(x) for r in labels for x in r[:2]]), f)
+            dataset = F.try_element_at(F.create_map(*[F.lit(x) for r in labels for x in (r[0], r[2])]), f)
+        return df.withColumn("batch", batch).withColumn("dataset", dataset)
 
 
 def type_posts(raw: DataFrame, files: ReleaseFiles) -> DataFrame:
@@ -159,33 +138,31 @@ def batch_posts(
     if batch not in BATCHES:
         raise ValueError(f"batch must be one of {BATCHES}, got {batch!r}")
     files = ReleaseFiles.load(tables.release_files(spark, data_dir))
-    raw = tables.posts_raw(spark, data_dir)
-    docs = tables.release_csv(spark, data_dir)
     names = files.files_of(batch)
-    if names is not None:
-        if releases is not None:
-            names = [f for f, _, d in files.rows if f in names and d in releases]
-            docs = docs.where(
-                F.col("file_name").isin([f for f, _, d in files.rows if d in releases])
-                | C.dataset_from_filename("file_name").isin(releases)
-            )
-        raw = raw.where(F.col("source_file").isin(names))
+    if releases is not None:
+        names = [f for f, _, d in files.rows if f in names and d in releases]
+    raw = tables.posts_raw(spark, data_dir).where(F.col("source_file").isin(names))
     typed = type_posts(raw, files).where(F.col("batch") == batch)
     if batch == NEW:
         if csv_records is None:
-            parsed = csv_documents.parsed_records(csv_documents.parse_documents(docs))
-        else:
-            parsed = csv_records
-            if releases is not None and files.rows is not None:
-                parsed = parsed.where(
-                    F.col("source_file").isin([f for f, _, d in files.rows if d in releases])
-                    | C.dataset_from_filename("source_file").isin(releases)
-                )
-        csv_typed = type_posts(parsed, files)
-        csv_typed = csv_typed.withColumn("batch", F.lit(NEW)).withColumn(
-            "dataset", F.coalesce(F.col("dataset"), C.dataset_from_filename("source_file"))
-        )
-        typed = typed.unionByName(csv_typed)
+            docs = tables.release_csv(spark, data_dir)
+            if releases is not None:
+                docs = docs.where(_of_releases("file_name", files, releases))
+            csv_records = csv_documents.parsed_records(csv_documents.parse_documents(docs))
+        elif releases is not None:
+            csv_records = csv_records.where(_of_releases("source_file", files, releases))
+        typed = typed.unionByName(type_later_records(csv_records, files))
     if releases is not None:
         typed = typed.where(F.col("dataset").isin(releases))
     return typed
+
+
+def _of_releases(file_col: str, files: ReleaseFiles, releases: list[str]) -> Column:
+    listed = [f for f, _, d in files.rows if d in releases]
+    return F.col(file_col).isin(listed) | C.dataset_from_filename(file_col).isin(releases)
+
+
+def type_later_records(records: DataFrame, files: ReleaseFiles) -> DataFrame:
+    """Typed CSV records of later releases. The label of a file that isn't listed follows from its name."""
+    dataset = F.coalesce(F.col("dataset"), C.dataset_from_filename("source_file"))
+    return type_posts(records, files).withColumns({"batch": F.lit(NEW), "dataset": dataset})

@@ -9,9 +9,13 @@ shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import columns as C
+from postlens.plans import accounts as ACC
 from postlens.plans import audits as A
 from postlens.plans import cleaning as CL
 from postlens.plans import jobs as J
@@ -45,7 +49,9 @@ def raw_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.release_labels(tables.posts_raw(spark, data_dir), P.ingest_csv_records(spark, data_dir))
+    return A.release_labels(
+        tables.posts_raw(spark, data_dir), tables.release_csv(spark, data_dir), P.ingest_csv_records(spark, data_dir)
+    )
 
 
 def language_mix_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +123,37 @@ def clean_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return days
 
 
+def clean_csv_folder(spark: SparkSession, data_dir: str, languages: Sequence[str] = C.KEPT_LANGUAGES) -> DataFrame:
+    """Account-day rows of the release CSV files in ``data_dir``, which also holds the ``release_files`` table."""
+    release_files = tables.release_files(spark, data_dir)
+    days, _ = J.clean_csv_folder(spark, data_dir, release_files, _job_dir(spark, "clean_csv_folder"), languages)
+    return days
+
+
 # ------------------------------------------------------------------ both batches
 
 
+def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current version of every post, so that re-released posts count once."""
+    posts, _ = J.current_posts(spark, data_dir, _job_dir(spark, "current_posts"))
+    return posts
+
+
+def account_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account was created, began to post, fell silent and stopped."""
+    return ACC.account_lifecycles(account_dates(spark, data_dir))
+
+
+def amplified_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom the accounts retweeted, per language."""
+    return ACC.amplified_handles(M.Pipeline(spark, data_dir).kept_all())
+
+
+def language_focus_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether accounts with more followers post mainly in one language."""
+    return ACC.language_focus_by_followers(_days(spark, data_dir))
+
+
 def account_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.account_type_counts(M.Pipeline(spark, data_dir).kept_all())
 
@@ -221,9 +255,10 @@ def follower_interaction_correlation_literal(spark: SparkSession, data_dir: str)
     pl = M.Pipeline(spark, data_dir)
     totals = {b: CL.batch_interaction_total(pl.batch(b).kept) for b in P.BATCHES}
     days = _days(spark, data_dir)
-    literal = F.col("num_tweets") * F.when(
-        F.col("dataset") == P.ORIGINAL, F.lit(totals[P.ORIGINAL])
-    ).otherwise(F.lit(totals[P.NEW]))
+    # As doubles: posts times a batch total can exceed 64 bits.
+    literal = F.col("num_tweets").cast("double") * F.when(
+        F.col("dataset") == P.ORIGINAL, F.lit(float(totals[P.ORIGINAL]))
+    ).otherwise(F.lit(float(totals[P.NEW])))
     return R.follower_interaction_correlation(days.withColumn("_literal", literal), "_literal")
 
 

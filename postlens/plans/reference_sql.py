@@ -12,9 +12,9 @@ from __future__ import annotations
 
 # One CSV field (quoted, or an unquoted run, plus any stray characters up to
 # the next comma or line end) and one record of such fields.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"\r\n]*)[^,\r\n]*'
+_FIELD = r'(?:"(?:[^"]|"")*"|)[^,\r\n]*'
 _RECORD = _FIELD + r"(?:," + _FIELD + r")*"
-_WELL_FORMED = r'[^"]*|"(?:[^"]|"")*"'
+_WELL_FORMED = r'|[^"](?:.|\n)*|"(?:[^"]|"")*"'
 
 
 def _unquote(f: str) -> str:
@@ -471,6 +471,44 @@ CSV_QUARANTINE_SQL = _with(CSV_PARSED_CTE) + """SELECT source_file, chunk_no, li
   CASE WHEN too_many THEN 'more fields than header' ELSE 'unbalanced quote' END AS problem
 FROM csv_parsed WHERE bad"""
 
+CURRENT_POSTS_SQL = _with(CSV_PARSED_CTE, TYPED_CTE, TYPED_CSV_CTE) + """, versions AS (
+  SELECT t.*, r.released FROM (SELECT * FROM typed UNION ALL BY NAME SELECT * FROM typed_csv) t
+  LEFT JOIN release_files r ON r.file_name = t.source_file
+)
+SELECT tweetid, source_file, dataset, user_screen_name, user_reported_location, follower_count, account_creation_date,
+  tweet_language, tweet_text, date_time, quote_count, reply_count, like_count, retweet_count,
+  CASE WHEN tweetid IS NULL THEN 1
+    ELSE (SELECT count(DISTINCT o.source_file) FROM versions o WHERE o.tweetid = v.tweetid) END AS files
+FROM versions v
+QUALIFY tweetid IS NULL OR row_number() OVER (
+  PARTITION BY tweetid ORDER BY released DESC NULLS LAST, source_file DESC, line_no DESC) = 1"""
+ACCOUNT_LIFECYCLES_SQL = PIPELINE + """, gaps AS (
+  SELECT user_screen_name, date, date - lag(date) OVER (PARTITION BY user_screen_name ORDER BY date) AS gap
+  FROM (SELECT DISTINCT user_screen_name, date FROM kept WHERE date IS NOT NULL)
+), longest AS (SELECT user_screen_name, max(gap) AS longest_gap FROM gaps GROUP BY ALL)
+SELECT k.user_screen_name, min(account_creation_date) AS created, min(date) AS first_date, max(date) AS last_date,
+  count(DISTINCT date) AS active_days, count(*) AS posts,
+  min(date) - min(account_creation_date) AS days_before_first, any_value(longest_gap) AS longest_gap
+FROM kept k LEFT JOIN longest l ON l.user_screen_name = k.user_screen_name
+WHERE k.user_screen_name IS NOT NULL GROUP BY k.user_screen_name"""
+AMPLIFIED_HANDLES_SQL = PIPELINE + """, retweets AS (
+  SELECT *, lower(regexp_extract(tweet_text, '^RT @([A-Za-z0-9_]{1,15}):', 1)) AS handle FROM kept
+)
+SELECT handle, tweet_language, count(*) AS posts, count(DISTINCT user_screen_name) AS accounts,
+  min(date) AS first_date, max(date) AS last_date,
+  handle IN (SELECT lower(user_screen_name) FROM kept WHERE user_screen_name IS NOT NULL) AS in_archive
+FROM retweets WHERE handle <> '' GROUP BY handle, tweet_language"""
+LANGUAGE_FOCUS_BY_FOLLOWERS_SQL = COMBINED + """, per_account AS (
+  SELECT follower_strata, user_name, coalesce(sum(num_tweets) FILTER (WHERE tweet_language = 'en'), 0) AS en,
+    coalesce(sum(num_tweets) FILTER (WHERE tweet_language = 'ru'), 0) AS ru
+  FROM combined GROUP BY ALL
+)
+SELECT follower_strata, count(*) AS accounts, count(*) FILTER (WHERE en > 0 AND ru > 0) AS accounts_both,
+  CAST(sum(en) AS BIGINT) AS posts_en, CAST(sum(ru) AS BIGINT) AS posts_ru,
+  avg(greatest(en, ru) / (en + ru)) AS main_share
+FROM per_account GROUP BY follower_strata"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -492,6 +530,10 @@ def all_queries() -> dict[str, str]:
         "repeated_post_audit": REPEATED_POST_AUDIT_SQL,
         "ingest_csv_releases": INGEST_CSV_RELEASES_SQL,
         "csv_quarantine": CSV_QUARANTINE_SQL,
+        "current_posts": CURRENT_POSTS_SQL,
+        "account_lifecycles": ACCOUNT_LIFECYCLES_SQL,
+        "amplified_handles": AMPLIFIED_HANDLES_SQL,
+        "language_focus_by_followers": LANGUAGE_FOCUS_BY_FOLLOWERS_SQL,
         "stream_csv_release_ingest": STREAM_CSV_RELEASE_INGEST_SQL,
         "merge_releases": MERGE_RELEASES_SQL,
         "export_combined_deidentified": EXPORT_COMBINED_DEIDENTIFIED_SQL,

@@ -147,14 +147,18 @@ def date_summary(spark: SparkSession, days: DataFrame) -> DataFrame:
 
 
 def follower_histogram(
-    spark: SparkSession, days: DataFrame, language_pattern: str = "en|ru", bins: int = HISTOGRAM_BINS
+    spark: SparkSession,
+    days: DataFrame,
+    language_pattern: str = "en|ru",
+    bins: int = HISTOGRAM_BINS,
+    lo: float = HISTOGRAM_RANGE[0],
+    hi: float = HISTOGRAM_RANGE[1],
 ) -> DataFrame:
     """Right-closed equal-width histogram of follower counts for matching languages.
 
     Rows whose ``tweet_language`` matches ``language_pattern`` (unanchored)
-    and whose follower count lies in ``[0, 30,000,000]`` are counted.
+    and whose follower count lies in ``[lo, hi]`` are counted.
     """
-    lo, hi = HISTOGRAM_RANGE
     kept = days.where(
         F.col("tweet_language").rlike(language_pattern) & F.col("follower_count").between(lo, hi)
     )
@@ -232,7 +236,7 @@ def approx_follower_deciles(days: DataFrame, accuracy: int = 10_000) -> DataFram
     return row.select(F.inline(pairs))
 
 
-def approx_daily_accounts(days: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_daily_accounts(days: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct accounts per language and day from mergeable HLL sketches."""
     return days.groupBy("tweet_language", "date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).cast("bigint").alias("accounts")

@@ -45,12 +45,3 @@ def exports(days: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
         df = days if sample is None else stratified_sample(days, sample, seed)
         out[export] = df.drop("user_screen_name")
     return out
-
-
-def tagged_exports(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The four exports stacked, with an ``export`` column naming each."""
-    stacked = None
-    for export, df in exports(days, seed).items():
-        part = df.withColumn("export", F.lit(export))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked

@@ -8,14 +8,14 @@ row:
 1. a leading byte-order mark is removed;
 2. the document is cut into records: fields separated by commas, a field
    either quoted (``"..."`` with ``""`` for a quote, commas and line breaks
-   allowed inside) or unquoted; LF and CRLF both end a record, blank lines are
-   skipped;
-3. each record is cut into fields and quoted fields are unquoted;
+   allowed inside) or unquoted (a quote further inside is then ordinary text);
+   LF and CRLF both end a record, a lone CR is text, blank lines are skipped;
+3. each record is cut into fields once, and quoted fields are unquoted;
 4. values are matched to columns by header name, never by position; extra
    columns are dropped and missing trailing fields are NULL.
 
-Records with more fields than the header, or with a stray quote that leaves a
-field unbalanced, are not guessed at: they are returned separately for
+Records with more fields than the header, or with a quoted field that doesn't
+end at its closing quote, are not guessed at: they are returned separately for
 quarantine together with their file and document.
 
 Record numbers: ``line_no`` is ``chunk_no * 2**32 + n`` where ``n`` counts the
@@ -33,31 +33,40 @@ from pyspark.sql import functions as F
 
 from postlens.sources.tables import POST_COLUMNS
 
-# One CSV field: a quoted field or an unquoted run, plus any stray characters
-# up to the next comma or line end (which make the field malformed).
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)[^,\r\n]*+'
+# Unquoted text: anything but a comma and a line end.
+_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# One CSV field: a quoted field or none, plus any text up to the next comma or
+# line end (which makes a quoted field malformed).
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+' + _TEXT
 # One record: fields separated by commas, ending before a line break.
 RECORD_PATTERN = _FIELD + r"(?:," + _FIELD + r")*+"
 # Fields of one record that has been given a leading comma.
 FIELD_PATTERN = r",(" + _FIELD + r")"
-# A field that is well formed: unquoted without quotes, or fully quoted.
-WELL_FORMED_FIELD = r'^(?:[^"]*+|"(?:[^"]++|"")*+")$'
+QUOTED_FIELD = r'^"(?:[^"]++|"")*+"$'
 
 RECORD_SHIFT = 2**32
 
 PROBLEM_TOO_MANY_FIELDS = "more fields than header"
 PROBLEM_UNBALANCED_QUOTE = "unbalanced quote"
+# Flag of records that could not be parsed, which keeps them in a folder of their own.
+QUARANTINED = "quarantined"
 
 
-def _split_fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    value = F.when(field.startswith('"') & field.endswith('"') & (F.length(field) >= 2), inner)
-    value = value.otherwise(field)
-    return F.when(value != "", value)
+    return F.nullif(F.when(field.rlike(QUOTED_FIELD), inner).otherwise(field), F.lit(""))
+
+
+def _parse_record(record: Column) -> Column:
+    """The record with its values and whether a quoted field is malformed. Its fields are cut out once."""
+    return F.transform(F.array(split_fields(record)), lambda fields: F.struct(
+        record.alias("record"), F.transform(fields, _unquote).alias("values"),
+        F.exists(fields, lambda f: f.startswith('"') & ~f.rlike(QUOTED_FIELD)).alias("unbalanced"),
+    ))[0]
 
 
 def parse_documents(docs: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
@@ -73,44 +82,39 @@ def parse_documents(docs: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> D
         F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0), lambda r: F.trim(r) != ""
     )
     per_doc = docs.select(
-        F.col("file_name").alias("source_file"),
-        "chunk_no",
-        records.alias("_records"),
-    ).select(
-        "source_file",
-        "chunk_no",
-        F.transform(_split_fields(F.col("_records")[0]), lambda f: F.coalesce(_unquote(f), F.lit("")))
-        .alias("_header"),
-        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
+        F.col("file_name").alias("source_file"), "chunk_no", F.transform(records, _parse_record).alias("_records")
     )
+    # The outer form keeps the planner from parsing all documents a second time, only to drop empty ones.
     exploded = per_doc.select(
-        "source_file",
-        "chunk_no",
-        "_header",
-        F.posexplode("_data").alias("_pos", "record"),
-    ).withColumn("_raw_fields", _split_fields(F.col("record")))
-    unbalanced = F.exists("_raw_fields", lambda f: ~f.rlike(WELL_FORMED_FIELD))
+        "source_file", "chunk_no", F.get("_records", F.lit(0))["values"].alias("_header"),
+        F.posexplode_outer("_records").alias("_pos", "_record"),
+    ).where(F.col("_pos") > 0)
+    values = F.col("_record.values")
     problem = (
-        F.when(F.size("_raw_fields") > F.size("_header"), F.lit(PROBLEM_TOO_MANY_FIELDS))
-        .when(unbalanced, F.lit(PROBLEM_UNBALANCED_QUOTE))
+        F.when(F.size(values) > F.size("_header"), F.lit(PROBLEM_TOO_MANY_FIELDS))
+        .when(F.col("_record.unbalanced"), F.lit(PROBLEM_UNBALANCED_QUOTE))
     )
-    values = F.transform("_raw_fields", _unquote)
 
     def by_name(name: str) -> Column:
         return F.get(values, F.array_position(F.col("_header"), name).cast("int") - 1)
 
-    line_no = F.col("chunk_no").cast("bigint") * F.lit(RECORD_SHIFT) + F.col("_pos") + 1
+    line_no = F.col("chunk_no").cast("bigint") * F.lit(RECORD_SHIFT) + F.col("_pos")
     return exploded.select(
         by_name("tweetid").alias("tweetid"),
         "source_file",
         "chunk_no",
         line_no.alias("line_no"),
         *[by_name(c).alias(c) for c in columns],
-        "record",
+        F.col("_record.record").alias("record"),
         problem.alias("problem"),
     )
 
 
+def flag_quarantined(parsed: DataFrame) -> DataFrame:
+    """Parsed records with a flag for those that have a problem."""
+    return parsed.withColumn(QUARANTINED, F.col("problem").isNotNull())
+
+
 def parsed_records(parsed: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """Cleanly parsed records: ``tweetid, source_file, line_no`` and the post columns."""
     return parsed.where(F.col("problem").isNull()).select(

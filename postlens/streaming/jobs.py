@@ -14,8 +14,8 @@ lost or doubled.
 * :func:`rollup_stream` - the later releases' account-day rollup. Each
   micro-batch pre-aggregates its own records per account-day (text pieces
   keep their file position) and appends that partial. The rollup is the merge
-  of all partials; it is rewritten every ``refresh_every`` micro-batches and
-  at the end. No record is dropped for lateness: a late record simply joins
+  of all partials, made when it is read, so each arrival costs only its own
+  size. No record is dropped for lateness: a late record simply joins
   its account-day's partials. Aliases and bilingual classes are derived from
   all arrived records when the rollup is built.
 * :func:`csv_ingest_stream` - parses arriving CSV documents (stateless; the
@@ -29,39 +29,35 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.functions import columns as C
-from postlens.operators.lookups import broadcast_if_small
 from postlens.plans import cleaning as CL
 from postlens.plans import posts as P
 from postlens.sources import csv_documents, stages, tables
 
 BATCH_DIGITS = 20
+# Files that one micro-batch reads at most.
+FILES_PER_BATCH = 1000
 
 
 def _batch_run(batch_id: int) -> str:
     return f"{batch_id:0{BATCH_DIGITS}d}-{uuid.uuid4().hex[:8]}"
 
 
-def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All micro-batch outputs of a table, one attempt per batch id."""
-    df = spark.read.parquet(table_dir)
-    df = df.withColumn("_batch_id", F.substring(stages.RUN_COLUMN, 1, BATCH_DIGITS))
-    keep = df.groupBy("_batch_id").agg(F.max(stages.RUN_COLUMN).alias("_keep"))
-    keep = broadcast_if_small(keep)  # one row per micro-batch
-    cond = (df["_batch_id"] == keep["_batch_id"]) & (df[stages.RUN_COLUMN] == keep["_keep"])
-    return df.join(keep, cond, "left_semi").drop(stages.RUN_COLUMN, "_batch_id")
+def read_batches(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
+    """All micro-batch outputs of a table, one finished attempt per batch id."""
+    attempts = {run[:BATCH_DIGITS]: run for run in stages.complete_runs(spark, table_dir)}
+    reader = spark.read.option("basePath", table_dir)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*[stages.run_path(table_dir, run) for run in attempts.values()]).drop(stages.RUN_COLUMN)
 
 
-def _file_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    reader = (
-        spark.readStream.schema(tables.SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def _file_stream(spark: SparkSession, folder: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """A table as a stream, whether it is one file, several files or folders of part files."""
+    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -74,7 +70,7 @@ def _run(query_builder, checkpoint: str) -> None:
 # ------------------------------------------------------------------ daily volume
 
 
-def daily_volume_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+def daily_volume_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the daily-volume stream over the ``posts_raw`` files of ``data_dir``; return the counts."""
     raw = _file_stream(spark, data_dir, "posts_raw", max_files)
     kept = raw.where(C.is_kept_language("tweet_language")).select(
@@ -151,8 +147,7 @@ def rollup_stream(
     data_dir: str,
     out_dir: str,
     batch: str = P.NEW,
-    refresh_every: int = 10,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the rollup stream over one batch's ``posts_raw`` records; return the rollup."""
     files = P.ReleaseFiles.load(tables.release_files(spark, data_dir))
@@ -161,23 +156,18 @@ def rollup_stream(
     kept = CL.kept_posts(typed)
     partial_dir = f"{out_dir}/partials"
     presence_dir = f"{out_dir}/presence"
-    rollup_dir = f"{out_dir}/rollup"
 
     def write(micro: DataFrame, batch_id: int) -> None:
-        run = _batch_run(batch_id)
-        micro = micro.persist()
+        # Every post lies in some partial row, so the languages are taken from the partials just written.
+        path = stages.write_stage(partial_rollup(micro), partial_dir, _batch_run(batch_id))
+        written = stages.read_run(spark, path)
         stages.write_stage(
-            CL.language_presence(micro, ("batch", "dataset", "user_screen_name")), presence_dir, run
+            CL.language_presence(written, ("batch", "dataset", "user_screen_name")), presence_dir, _batch_run(batch_id)
         )
-        stages.write_stage(partial_rollup(micro), partial_dir, run)
-        micro.unpersist()
-        if refresh_every and (batch_id + 1) % refresh_every == 0:
-            stages.write_stage(current_rollup(spark, out_dir, batch), rollup_dir)
 
     _run(kept.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     if stages.stage_exists(spark, partial_dir):
-        stages.write_stage(current_rollup(spark, out_dir, batch), rollup_dir)
-        return stages.read_stage(spark, rollup_dir)
+        return current_rollup(spark, out_dir, batch)
     return spark.createDataFrame([], current_rollup_schema())
 
 
@@ -185,9 +175,7 @@ def current_rollup(spark: SparkSession, out_dir: str, batch: str = P.NEW) -> Dat
     """The rollup over every record arrived so far, with aliases and classes over them all."""
     partials = read_batches(spark, f"{out_dir}/partials")
     presence = read_batches(spark, f"{out_dir}/presence")
-    per_name = presence.groupBy("user_screen_name").agg(
-        F.max("_has_en").alias("_has_en"), F.max("_has_ru").alias("_has_ru")
-    )
+    per_name = CL.merge_presence(presence, "user_screen_name")
     accounts = stages.checkpoint_reliably(CL.accounts_from_presence(per_name, P.ALIAS_OFFSETS[batch]))
     return CL.attach_accounts(merge_partials(partials), accounts).select(*CL.ROLLUP_COLUMNS)
 
@@ -206,24 +194,19 @@ def current_rollup_schema() -> str:
 CSV_STREAM_COLUMNS = ("tweetid", "source_file", "line_no", "user_screen_name", "tweet_language", "tweet_text", "tweet_time")
 
 
-def csv_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+def csv_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the CSV-document stream over ``release_csv`` files; return the parsed records."""
     docs = _file_stream(spark, data_dir, "release_csv", max_files)
-    parsed = csv_documents.parse_documents(docs)
+    parsed = csv_documents.flag_quarantined(csv_documents.parse_documents(docs))
     records_dir = f"{out_dir}/records"
-    quarantine_dir = f"{out_dir}/quarantine"
 
     def write(micro: DataFrame, batch_id: int) -> None:
-        run = _batch_run(batch_id)
-        micro = micro.persist()
-        stages.write_stage(csv_documents.parsed_records(micro), records_dir, run)
-        stages.write_stage(csv_documents.quarantined_records(micro), quarantine_dir, run)
-        micro.unpersist()
+        stages.write_stage(micro, records_dir, _batch_run(batch_id), partition_by=[csv_documents.QUARANTINED])
 
     _run(parsed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     if not stages.stage_exists(spark, records_dir):
         return spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in CSV_STREAM_COLUMNS))
-    return read_batches(spark, records_dir).select(*CSV_STREAM_COLUMNS)
+    return csv_documents.parsed_records(read_batches(spark, records_dir, parsed.schema)).select(*CSV_STREAM_COLUMNS)
 
 
 # ------------------------------------------------------------------ named entry points

@@ -121,14 +121,6 @@ def test_rounding_and_formatting(spark):
     assert (row.p1, row.p2, row.p3) == ("28.5", "67", "100000000000000000")
 
 
-def test_follower_band_case_closed_ranges_and_gaps(spark):
-    bands = [(1, "low", 0.0, 10.0), (2, "high", 20.0, 30.0)]
-    df = spark.createDataFrame([(0.0,), (10.0,), (15.0,), (20.0,), (31.0,), (None,)], "v double")
-    label, pos = C.follower_band_case("v", bands)
-    got = [(r[0], r[1]) for r in df.select(label, pos).collect()]
-    assert got == [("low", 1), ("low", 1), (None, None), ("high", 2), (None, None), (None, None)]
-
-
 def test_null_safe_key_separates_null_positions(spark):
     df = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
     hashes = [r[0] for r in df.select(F.xxhash64(*C.null_safe_key("x", "y"))).collect()]

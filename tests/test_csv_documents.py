@@ -76,7 +76,7 @@ def test_malformed_records_are_quarantined(spark):
     header = ",".join(HEADER)
     good = ",".join(RECORDS[0][:1] + ["user_a"] + [""] * (len(HEADER) - 2))
     too_many = good + ",extra"
-    stray_quote = good.replace("user_a", 'us"er')
+    stray_quote = good.replace("user_a", '"us"er')
     content = "\n".join([header, good, too_many, stray_quote]) + "\n"
     parsed = _parse(spark, [("q.csv", 0, content)])
     problems = [r.problem for r in parsed.orderBy("line_no").collect()]
@@ -85,6 +85,21 @@ def test_malformed_records_are_quarantined(spark):
     assert CSV.parsed_records(parsed).count() == 1
 
 
+def test_quotes_and_carriage_returns_inside_unquoted_text(spark):
+    # Made-up fields: a quote that doesn't start its field, and a carriage return without a line feed.
+    content = 'tweetid,tweet_text,user_screen_name\r\n1,5" tall,x\r\n2,ab\rcd,y\n3,"a ""b""",z\n'
+    rows = _parse(spark, [("q.csv", 0, content), ("only_header.csv", 0, "tweetid,tweet_text\n")]).orderBy("line_no").collect()
+    assert [(r.tweetid, r.tweet_text, r.user_screen_name, r.problem) for r in rows] == [
+        ("1", '5" tall', "x", None), ("2", "ab\rcd", "y", None), ("3", 'a "b"', "z", None)]
+
+
+def test_documents_are_cut_into_records_once(spark, capsys):
+    parsed = _parse(spark, [("a.csv", 0, _doc(HEADER, RECORDS))])
+    capsys.readouterr()
+    parsed.where("problem is null").select("tweetid", "tweet_text").explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(regexp_replace(content") == 1
+
+
 def test_release_documents_match_python_csv(spark, small_dir):
     from postlens.sources import tables
 

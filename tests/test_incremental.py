@@ -34,8 +34,14 @@ def test_reapply_and_restart_give_the_full_rebuild(spark, small_dir):
     # A later run stopped after its first part: only the presence part exists.
     kept = INC.kept_release(spark, small_dir, RELEASE)
     _, presence = M.release_parts(kept)
-    stopped = presence.withColumn("_has_en", F.lit(True)).withColumn("_has_ru", F.lit(True))
+    stopped = presence.withColumn("_first_language", F.lit("en")).withColumn("_last_language", F.lit("ru"))
     stages.write_stage(stopped, f"{store.store_dir}/presence", stages.new_run_id(), partition_by=["dataset"])
     assert _rows(store.combined(bands)) == full
+    # A run stopped while it wrote its second part: files are there, but the write didn't finish.
+    run = stages.new_run_id()
+    stages.write_stage(stopped, f"{store.store_dir}/presence", run, partition_by=["dataset"])
+    half = stages.write_stage(M.release_parts(kept)[0].limit(3), f"{store.store_dir}/rolled", run, partition_by=["dataset"])
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert _rows(store.combined(bands)) == full
     # Restarting the stopped run completes it with the same result.
     assert _rows(INC.add_release(spark, small_dir, store, RELEASE)) == full

@@ -54,6 +54,17 @@ def test_batch_filter_reaches_the_scan(spark, small_dir, capsys):
     assert scan and all("tweet_text" not in line for line in scan)
 
 
+def test_typed_posts_are_not_shuffled(spark, small_dir, capsys):
+    assert "Exchange" not in _plan(Q.typed_posts(spark, small_dir), capsys)
+
+
+def test_text_is_not_sorted_or_tripled(spark, small_dir, capsys):
+    first = _plan(Q.first_post_per_account(spark, small_dir), capsys)
+    sorted_inputs = [part for part in first.split("\n\n") if "SortAggregate" in part]
+    assert not [part for part in sorted_inputs if "tweet_text" in part]
+    assert "Expand" not in _plan(Q.repeated_post_audit(spark, small_dir), capsys)
+
+
 def test_reports_read_only_their_columns(spark, small_dir, capsys):
     plan = _plan(Q.daily_volume_by_language(spark, small_dir), capsys)
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]

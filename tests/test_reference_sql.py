@@ -7,6 +7,7 @@ with nulls, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from conftest import rows_of
@@ -25,9 +26,11 @@ def _query(name: str):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, duckdb_views, small_dir, odd_dir, folder, name):
     data_dir = small_dir if folder == "small" else odd_dir
-    got = _query(name)(spark, data_dir).toPandas()
-    want = duckdb_views(data_dir).execute(SQL[name]).df()
-    assert list(got.columns) == list(want.columns)
+    found, sql = _query(name)(spark, data_dir), duckdb_views(data_dir).execute(SQL[name])
+    assert found.columns == [c[0] for c in sql.description]
+    # Rows as Python objects: pandas would turn large integers beside a NULL into floats.
+    got, want = (pd.DataFrame([tuple(r) for r in rows], columns=found.columns, dtype=object)
+                 for rows in (found.collect(), sql.fetchall()))
     got_rows, want_rows = rows_of(got), rows_of(want)
     assert len(got_rows) == len(want_rows)
     mismatched = [(g, w) for g, w in zip(got_rows, want_rows) if g != w]

@@ -6,9 +6,11 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import rows_of
 from postlens.plans import reference_sql
+from postlens.sources import stages
 from postlens.streaming import jobs as STREAM
 
 
@@ -51,6 +53,40 @@ def test_rollup_stream_resumes_after_a_stop(spark, small_dir):
     assert rows_of(again.toPandas()) == rows_of(want)
 
 
+def _as_folders(small_dir: str, name: str, parts: int = 4) -> tuple[str, list]:
+    """A data folder whose table is a folder of part files, as large tables are saved, and the parts to deliver."""
+    folder = tempfile.mkdtemp(prefix="stream-folder-", dir="/tmp")
+    os.mkdir(os.path.join(folder, f"{name}.parquet"))
+    pq.write_table(pq.read_table(os.path.join(small_dir, "release_files.parquet")), os.path.join(folder, "release_files.parquet"))
+    whole = pq.read_table(os.path.join(small_dir, f"{name}.parquet"))
+    step = -(-whole.num_rows // parts)
+    return folder, [whole.slice(i * step, step) for i in range(parts)]
+
+
+@pytest.mark.parametrize(("stream", "name", "sql"), [
+    (STREAM.rollup_stream, "posts_raw", reference_sql.STREAM_ACCOUNT_DAY_ROLLUP_SQL),
+    (STREAM.daily_volume_stream, "posts_raw", reference_sql.STREAM_DAILY_VOLUME_BY_LANGUAGE_SQL),
+    (STREAM.csv_ingest_stream, "release_csv", reference_sql.STREAM_CSV_RELEASE_INGEST_SQL),
+])
+def test_streams_read_folders_of_part_files_and_resume(spark, small_dir, duckdb_views, stream, name, sql):
+    folder, chunks = _as_folders(small_dir, name)
+    out = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
+    for n, chunk in enumerate(chunks):
+        pq.write_table(chunk, os.path.join(folder, f"{name}.parquet", f"part-{n}.parquet"))
+        if n in (1, 3):  # started, stopped, and started again with new files
+            found = stream(spark, folder, out, max_files=1)
+    assert rows_of(found.toPandas()) == rows_of(duckdb_views(small_dir).execute(sql).df())
+
+
+def test_unfinished_attempts_are_ignored(spark):
+    table = tempfile.mkdtemp(prefix="attempts-", dir="/tmp")
+    finished = f"{0:0{STREAM.BATCH_DIGITS}d}-1"
+    stages.write_stage(spark.range(100), table, finished)
+    stopped = stages.write_stage(spark.range(3), table, f"{0:0{STREAM.BATCH_DIGITS}d}-9")
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert STREAM.read_batches(spark, table).count() == 100
+
+
 def test_daily_volume_stream_resumes_after_a_stop(spark, small_dir):
     folder, chunks = _arrivals(small_dir)
     out = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
