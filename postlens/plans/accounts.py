@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.components import connected_components
 from postlens.operators.lookups import broadcast_if_small
+from postlens.sources.stages import keep
 
 # A retweet starts with the handle it repeats.
 RETWEET_PATTERN = r"\ART @([A-Za-z0-9_]{1,15}):"
 
+# A link goes on to the next white space or double quote.
+LINK_PATTERN = r'https?://[^ \t\r\n"]+'
+
 
 def account_lifecycles(dates: DataFrame) -> DataFrame:
     """One row per screen name: creation, first and last post, active days, and the longest silence between posts.
@@ -61,3 +66,26 @@ def language_focus_by_followers(days: DataFrame) -> DataFrame:
         F.sum("en").alias("posts_en"), F.sum("ru").alias("posts_ru"),
         F.avg(F.greatest("en", "ru") / (F.col("en") + F.col("ru"))).alias("main_share"),
     )
+
+
+def link_sharing_groups(kept: DataFrame) -> DataFrame:
+    """Accounts that are tied by links they posted, directly or through others, with their group.
+
+    Each account is tied to the smallest name that posted the same link, which joins them as all pairs would. A link
+    that very many accounts posted therefore adds one row per account.
+    """
+    posted = kept.where("user_screen_name is not null").select(
+        "user_screen_name", F.explode(F.regexp_extract_all("tweet_text", F.lit(LINK_PATTERN), 0)).alias("link")
+    )
+    posted = keep(posted.distinct())
+    shared = posted.groupBy("link").agg(
+        F.count(F.lit(1)).alias("accounts"), F.min("user_screen_name").alias("first")
+    ).where("accounts > 1")
+    ties = keep(posted.join(shared, "link").select("user_screen_name", "first"))
+    groups = connected_components(ties.select(F.col("user_screen_name").alias("a"), F.col("first").alias("b")))
+    accounts = ties.groupBy("user_screen_name").agg(F.count(F.lit(1)).alias("shared_links"))
+    named = accounts.join(groups, F.col("user_screen_name") == F.col("node"), "left").select(
+        "user_screen_name", F.coalesce("component", "user_screen_name").alias("group_name"), "shared_links"
+    )
+    sizes = named.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_size"))
+    return named.join(sizes, "group_name").select("user_screen_name", "group_name", "group_size", "shared_links")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import columns as C
 from postlens.functions.columns import KEPT_LANGUAGES
 from postlens.plans import audits as A
 from postlens.plans import cleaning as CL
@@ -21,6 +22,7 @@ from postlens.plans import merging as M
 from postlens.plans import posts as P
 from postlens.plans import reports as R
 from postlens.plans import samples as S
+from postlens.plans import themes as TH
 from postlens.sources import csv_documents, csv_files, stages, tables
 
 
@@ -116,6 +118,21 @@ def clean_csv_folder(
     return days, outputs
 
 
+def account_day_themes(days: DataFrame, out_dir: str) -> tuple[DataFrame, JobOutput]:
+    """Label account-days with their main theme; write the themes' words and their shares over time."""
+    spark = days.sparkSession
+    run_id = stages.new_run_id()
+    labelled, words = TH.label_themes(days)
+    paths = {
+        "themes": stages.write_stage(labelled, f"{out_dir}/themes", run_id),
+        "theme_words": stages.write_stage(words, f"{out_dir}/theme_words", run_id),
+    }
+    written = stages.read_run(spark, paths["themes"], labelled.schema)
+    for name, period in (("theme_quarters", C.quarter_start("date")), ("theme_election", TH.election_period("date"))):
+        paths[name] = stages.write_stage(TH.theme_shares(written, period), f"{out_dir}/{name}", run_id)
+    return written.select(*TH.KEYS, "theme", "weight"), JobOutput(run_id, paths)
+
+
 def current_posts(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, JobOutput]:
     """Write one current version of every post across all releases."""
     run_id = stages.new_run_id()

@@ -149,6 +149,17 @@ def amplified_handles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ACC.amplified_handles(M.Pipeline(spark, data_dir).kept_all())
 
 
+def link_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that spread the same links, directly or through others."""
+    return ACC.link_sharing_groups(M.Pipeline(spark, data_dir).kept_all())
+
+
+def account_day_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main theme of every account-day, from themes learned per language."""
+    themes, _ = J.account_day_themes(_days(spark, data_dir), _job_dir(spark, "account_day_themes"))
+    return themes
+
+
 def language_focus_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether accounts with more followers post mainly in one language."""
     return ACC.language_focus_by_followers(_days(spark, data_dir))

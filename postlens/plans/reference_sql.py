@@ -509,6 +509,22 @@ SELECT follower_strata, count(*) AS accounts, count(*) FILTER (WHERE en > 0 AND
 FROM per_account GROUP BY follower_strata"""
 
 
+LINK_SHARING_GROUPS_SQL = PIPELINE.replace("WITH ", "WITH RECURSIVE ", 1) + """, posted AS (
+  SELECT DISTINCT user_screen_name, unnest(regexp_extract_all(tweet_text, 'https?://[^ \\t\\r\\n"]+')) AS link
+  FROM kept WHERE user_screen_name IS NOT NULL
+), shared AS (
+  SELECT * FROM posted WHERE link IN (SELECT link FROM posted GROUP BY link HAVING count(*) > 1)
+), reached AS (
+  SELECT DISTINCT user_screen_name, user_screen_name AS other FROM shared
+  UNION
+  SELECT r.user_screen_name, b.user_screen_name
+  FROM reached r JOIN shared a ON a.user_screen_name = r.other JOIN shared b ON b.link = a.link
+)
+SELECT user_screen_name, min(other) AS group_name, count(*) AS group_size,
+  (SELECT count(*) FROM shared s WHERE s.user_screen_name = r.user_screen_name) AS shared_links
+FROM reached r GROUP BY user_screen_name"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -531,6 +547,7 @@ def all_queries() -> dict[str, str]:
         "ingest_csv_releases": INGEST_CSV_RELEASES_SQL,
         "csv_quarantine": CSV_QUARANTINE_SQL,
         "current_posts": CURRENT_POSTS_SQL,
+        "link_sharing_groups": LINK_SHARING_GROUPS_SQL,
         "account_lifecycles": ACCOUNT_LIFECYCLES_SQL,
         "amplified_handles": AMPLIFIED_HANDLES_SQL,
         "language_focus_by_followers": LANGUAGE_FOCUS_BY_FOLLOWERS_SQL,

@@ -55,6 +55,18 @@ def checkpoint_reliably(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep(frame: DataFrame) -> DataFrame:
+    """Write a frame below the session's checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``: later steps survive lost executors without repeating the work, row
+    numbers stay as they are, and the planner knows the size. Parquet takes a fraction of a checkpoint's space.
+    """
+    spark = frame.sparkSession
+    path = work_dir(spark, "kept", uuid.uuid4().hex)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def new_run_id() -> str:
     """A run id that sorts by start time and is unique across concurrent runs."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
