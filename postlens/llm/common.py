@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.sources.stages import work_dir
-
 #: A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: The same white space, as the characters to strip from a line's ends.
@@ -21,18 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def keep(frame: DataFrame) -> DataFrame:
-    """Write a frame below the session's checkpoint folder and read it back.
-
-    This cuts the lineage like `checkpoint()`: later steps survive lost executors without repeating the work, row
-    numbers stay as they are, and the planner knows the size. Parquet takes a fraction of a checkpoint's space.
-    """
-    spark = frame.sparkSession
-    path = work_dir(spark, "kept", uuid.uuid4().hex)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.common import WHITE_SPACE, ascii_lower, keep, read_table
+from postlens.llm.common import WHITE_SPACE, ascii_lower, read_table
+from postlens.sources.stages import keep
 
 LINE = ["hash", "hash2"]
 

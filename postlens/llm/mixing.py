@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.common import keep, read_table, uniform, word_count
+from postlens.llm.common import read_table, uniform, word_count
+from postlens.sources.stages import keep
 
 RANK_BUCKETS = 4096
 
