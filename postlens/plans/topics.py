@@ -18,27 +18,21 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ELECTION_DAY = _dt.date(2016, 11, 8)
 
-# Function words left out of the theme counts: common English words, then
-# common Russian words.
-STOPWORDS = (
-    "the and for that this with you are was have not but from they his her she him "
-    "its our your their what all can just will been more when who out about one get "
-    "has had were there would which them than then some into also how only new now "
-    "и в во не что он на я с со как а то все она так его но да ты к у же вы за бы по "
-    "только ее мне было вот от меня еще нет о из ему теперь когда даже ну вдруг ли если "
-    "уже или ни быть был него до вас нибудь опять уж вам ведь там потом себя ничего ей "
-    "может они тут где есть надо ней для мы тебя их чем была сам чтоб без будто чего раз "
-    "тоже себе под будет ж тогда кто этот того потому этого какой совсем ним здесь этом "
-    "один почти мой тем чтобы нее сейчас были куда зачем всех никогда можно при наконец "
-    "два об другой хоть после над больше тот через эти нас про всего них какая много разве "
-    "три эту моя впрочем хорошо свою этой перед иногда лучше чуть том нельзя такой им более "
-    "всегда конечно всю между rt amp https http"
-).split()
+# Left out of the theme counts beside the function words: marks of the medium itself.
+MEDIUM_WORDS = ("rt", "amp", "https", "http")
+
+
+def stop_words() -> list[str]:
+    """English and Russian function words as Spark lists them, and the medium's own words."""
+    lists = [StopWordsRemover.loadDefaultStopWords(language) for language in ("english", "russian")]
+    return sorted({w for words in lists for w in words}.union(MEDIUM_WORDS))
+
 
 TERM_PATTERN = r"#?[\p{L}][\p{L}\p{N}_]{2,}"
 URL_OR_MENTION = r"(https?://\S+)|(@\w+)"
@@ -51,7 +45,7 @@ def post_terms(kept: DataFrame) -> DataFrame:
     """One row per post and distinct term: ``tweet_language, period, quarter, term``."""
     text = F.lower(F.regexp_replace(F.coalesce("tweet_text", F.lit("")), URL_OR_MENTION, " "))
     terms = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0))
-    terms = F.array_except(terms, F.array(*[F.lit(w) for w in STOPWORDS]))
+    terms = F.array_except(terms, F.array(*[F.lit(w) for w in stop_words()]))
     period = (
         F.when(F.col("date") < F.lit(ELECTION_DAY), "before_election")
         .when(F.col("date") >= F.lit(ELECTION_DAY), "after_election")

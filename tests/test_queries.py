@@ -116,7 +116,7 @@ def test_descriptive_report_holds_each_section(spark, small_dir):
 
 def _python_terms(text: str) -> set[str]:
     t = regex.sub(r"(https?://[^ \t\n\x0b\f\r]+)|(@[A-Za-z0-9_]+)", " ", text or "").lower()
-    return set(regex.findall(TOP.TERM_PATTERN, t)) - set(TOP.STOPWORDS)
+    return set(regex.findall(TOP.TERM_PATTERN, t)) - set(TOP.stop_words())
 
 
 def test_topic_trends_match_a_python_count(spark, small_dir):
