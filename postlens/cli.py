@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("out", nargs="?", help="new folder for the result")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--languages", help="comma-separated post languages, for the cleaning jobs")
     parser.add_argument("--list", action="store_true", help="print the query names and stop")
     args = parser.parse_args(argv)
     registry = available_queries()
@@ -57,9 +58,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("query, data_dir and out are required")
     if args.query not in registry:
         parser.error(f"unknown query {args.query!r}; see --list")
+    options = {"languages": args.languages.split(",")} if args.languages else {}
+    if not set(options) <= set(inspect.signature(registry[args.query]).parameters):
+        parser.error(f"{args.query} takes no languages")
     spark = SparkSession.builder.appName(f"postlens {args.query}").getOrCreate()
     stages.checkpoint_base(spark)  # fails early when no shared scratch folder is configured
-    result = registry[args.query](spark, args.data_dir)
+    result = registry[args.query](spark, args.data_dir, **options)
     if args.format == "csv":
         stages.write_csv_folder(result, args.out)
     else:

@@ -16,11 +16,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.sources.stages import keep
+
 # Inputs up to this many non-null values use Spark's exact ``percentile``.
 PERCENTILE_MAX_VALUES = 2_000_000
 # Buckets per refinement pass of the distributed selection.
@@ -56,11 +57,7 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float])
     for p in probs:
         pos = (n - 1) * p
         ranks.update({math.floor(pos), math.ceil(pos)})
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        found = _select_ranks(values, sorted(ranks), float(stats.lo), float(stats.hi), n)
-    finally:
-        values.unpersist()
+    found = _select_ranks(keep(values), sorted(ranks), float(stats.lo), float(stats.hi), n)
     return [type7(found.__getitem__, n, p) for p in probs]
 
 

@@ -53,7 +53,7 @@ def write_parsed(spark: SparkSession, parsed: DataFrame, out_dir: str) -> tuple[
 
 
 def clean_batch(
-    spark: SparkSession, data_dir: str, out_dir: str, batch: str
+    spark: SparkSession, data_dir: str, out_dir: str, batch: str, languages: Sequence[str] = KEPT_LANGUAGES
 ) -> tuple[DataFrame, JobOutput]:
     """Clean one batch and roll it up by account and day.
 
@@ -65,7 +65,8 @@ def clean_batch(
     if batch == P.NEW:
         csv_records, ingest = ingest_csv_releases(spark, data_dir, out_dir)
         paths.update(ingest.paths)
-    days, out = write_batch(spark, CL.BatchCleaning(spark, data_dir, batch, csv_records=csv_records), out_dir)
+    job = CL.BatchCleaning(spark, data_dir, batch, csv_records=csv_records, languages=languages)
+    days, out = write_batch(spark, job, out_dir)
     return days, JobOutput(out.run_id, paths | out.paths)
 
 

@@ -113,13 +113,15 @@ def first_post_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.first_post_per_account(CL.BatchCleaning(spark, data_dir, P.ORIGINAL).kept)
 
 
-def clean_original_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    days, _ = J.clean_batch(spark, data_dir, _job_dir(spark, "clean_original_archive"), P.ORIGINAL)
+def clean_original_archive(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = C.KEPT_LANGUAGES
+) -> DataFrame:
+    days, _ = J.clean_batch(spark, data_dir, _job_dir(spark, "clean_original_archive"), P.ORIGINAL, languages)
     return days
 
 
-def clean_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    days, _ = J.clean_batch(spark, data_dir, _job_dir(spark, "clean_new_releases"), P.NEW)
+def clean_new_releases(spark: SparkSession, data_dir: str, languages: Sequence[str] = C.KEPT_LANGUAGES) -> DataFrame:
+    days, _ = J.clean_batch(spark, data_dir, _job_dir(spark, "clean_new_releases"), P.NEW, languages)
     return days
 
 
