@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,11 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     """Fold number of a document: CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(doc_id.cast("string")) % folds
 
+
+def by_document(documents: DataFrame, inputs: list[Column | str], function: Callable, outputs: str) -> DataFrame:
+    """Apply a pandas function to batches of (doc_id, inputs); it returns doc_id and `outputs`.
+
+    Ids travel as text: pandas would turn them into floats as soon as one is missing, and large ones would change.
+    """
+    found = documents.select(F.col("doc_id").cast("string"), *inputs).mapInPandas(function, f"doc_id string, {outputs}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import read_table
+from postlens.llm.common import by_document, read_table
 from postlens.llm.tokens import shingle_hashes, word_codes
 
 #: Characters of benchmark text that one pass over the documents searches for. Its index is broadcast.
@@ -30,23 +30,22 @@ def shingles(text: str, width: int) -> set[tuple[str, ...]]:
 
 
 def build_index(items: list[tuple[int, str]], width: int, least: float) -> dict:
-    """Sorted sketch hashes with the item of each, and the shingles of all items."""
-    sketches, owners, members = [], [], {}
-    for item, text in items:
+    """Sorted sketch hashes with the item of each, and the items."""
+    sketches, owners = [], []
+    for place, (_, text) in enumerate(items):
         own = shingles(text, width)
         if not own:
             continue
-        members[item] = own
         partition = 1 << (len(own) - 1).bit_length()  # items of up to this many shingles
         sketch = int((1 - least) * partition + 1e-9) + 1
         words = b"\n".join(b" ".join(s) for s in own)
         hashes = np.sort(shingle_hashes(word_codes(words)[0], width)[::width])[:sketch]
         sketches.append(hashes)
-        owners.append(np.full(len(hashes), len(members) - 1))
+        owners.append(np.full(len(hashes), place))
     hashes = np.concatenate([*sketches, np.empty(0, np.uint64)])
     order = np.argsort(hashes)
     return {"hashes": hashes[order], "owners": np.concatenate([*owners, np.empty(0, np.int64)])[order],
-            "items": list(members), "shingles": members}
+            "items": items}
 
 
 def search(batches: Iterator[pd.DataFrame], index: dict, width: int, least: float) -> Iterator[pd.DataFrame]:
@@ -63,11 +62,11 @@ def search(batches: Iterator[pd.DataFrame], index: dict, width: int, least: floa
             if hits:
                 own = shingles(text, width)
                 for hit in sorted(hits):
-                    item = index["items"][hit]
-                    wanted = index["shingles"][item]
+                    item, words = index["items"][hit]
+                    wanted = shingles(words, width)
                     if len(wanted & own) >= least * len(wanted):
                         found.append((doc_id, item, len(wanted & own) / len(wanted), len(wanted)))
-        yield pd.DataFrame(found, columns=["doc_id", "item_id", "containment", "n_shingles"])
+        yield pd.DataFrame(found, columns=["doc_id", "item_id", "containment", "n_shingles"], dtype=object)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
@@ -75,11 +74,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
 
     Texts are compared in lower case, word by word. A pair is reported if the document has at least the share `least`
     of the item's distinct shingles. NULL and empty texts and items of fewer than `width` words match nothing.
-    Repeated rows are reported each; of items that share an id, the last counts. Long benchmarks are searched in
+    Repeated rows are reported each, on either side. Long benchmarks are searched in
     blocks, one pass over the documents each, so the broadcast index stays small.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("text is not null")
-    texts = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).where("text is not null")
+    texts = documents.where("text is not null")
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(characters // BLOCK_CHARACTERS) + 1
     found = None
@@ -87,8 +86,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
         shared = documents.sparkSession.sparkContext.broadcast(
             build_index([tuple(row) for row in part.collect()], width, least))
-        leaks = texts.mapInPandas(lambda batches, shared=shared: search(batches, shared.value, width, least),
-                                  "doc_id long, item_id long, containment double, n_shingles long")
+        leaks = by_document(texts, [F.lower("text").alias("text")],
+                            lambda batches, shared=shared: search(batches, shared.value, width, least),
+                            "item_id long, containment double, n_shingles long")
         found = leaks if found is None else found.union(leaks)
     return found
 

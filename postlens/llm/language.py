@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import fold_of, read_table
+from postlens.llm.common import by_document, fold_of, read_table
 
 #: Bounds of the labelled text: documents of a language, bytes of a language, and bytes of all languages together.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES, ALL_BYTES = 64, 16_384, 1 << 20
@@ -142,8 +142,7 @@ def identify(documents: DataFrame, parser: PhraseParser) -> DataFrame:
             yield found
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
-    return documents.select(F.col("doc_id").cast("long"), lettered.alias("text")).mapInPandas(
-        of_batches, "doc_id long, lang_pred string, score double")
+    return by_document(documents, [lettered.alias("text")], of_batches, "lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import fold_of, read_table, uniform
+from postlens.llm.common import by_document, fold_of, read_table, uniform
 
 STEP, STEPS = 4, 4            # a filter sees STEPS blocks of STEP bytes
 CHANNELS, FILTERS = 7, 16     # the last channel is the repetition flag
@@ -147,8 +147,7 @@ def score_documents(documents: DataFrame, network: ByteNetwork) -> DataFrame:
             scores = network.score([b"" if t is None else bytes(t) for t in batch["text"]])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInPandas(
-        of_batches, "doc_id long, score double")
+    return by_document(documents, [F.col("text").cast("binary")], of_batches, "score double")
 
 
 def trained_on_folds(documents: DataFrame, labels: DataFrame) -> ByteNetwork:

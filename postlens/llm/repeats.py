@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.llm.common import by_document
 from postlens.llm.tokens import BYTE_CODES, powers, scramble, word_codes
 from postlens.sources.stages import keep
 
@@ -216,9 +217,9 @@ def without_repeats(documents: DataFrame, symbols: Symbols, compare: Callable[[p
                 edges = [0, *(edge for run in runs for edge in run), len(parts)]
                 kept = symbols.join([parts[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)])
                 rows.append((doc_id, len(parts), sum(b - a for a, b in runs), len(runs), kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "n_removed", "n_spans", "kept"])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     repeats = repeated_windows(documents, symbols, compare, most_pieces)
-    return texts.join(repeats, "doc_id", "left").mapInPandas(
-        of_batches, "doc_id long, n long, n_removed long, n_spans long, kept binary")
+    return by_document(texts.join(repeats, "doc_id", "left"), ["text", "ranges"], of_batches,
+                       "n long, n_removed long, n_spans long, kept binary")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import read_table
+from postlens.llm.common import by_document, read_table
 from postlens.operators.components import connected_components
 from postlens.sources.stages import keep
 
@@ -52,8 +52,7 @@ def fingerprints(documents: DataFrame, width: int) -> DataFrame:
             prints = np.array([fingerprint(t, width) for t in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInPandas(
-        of_batches, "doc_id long, fingerprint long")
+    return by_document(documents, [F.col("text").cast("binary")], of_batches, "fingerprint long")
 
 
 class BKTree:
