@@ -1,6 +1,6 @@
 """Joins against lookup tables whose size is checked before they are broadcast.
 
-A lookup is broadcast only after a bounded count shows it is small; otherwise
+A lookup is broadcast only after a count shows it is small; otherwise
 the plan falls back to a shuffle join (which adaptive execution may still turn
 into a broadcast at run time from real sizes, and splits when skewed).
 """
@@ -16,13 +16,13 @@ BROADCAST_MAX_ROWS = 100_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Row count of ``df`` if it is at most ``limit``, else None. Reads at most limit+1 rows."""
-    n = df.limit(limit + 1).count()
+    """Row count of ``df`` if it is at most ``limit``, else None. Only counts per partition are shuffled, never rows."""
+    n = df.count()
     return n if n <= limit else None
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when a bounded count proves it small, else ``df`` unchanged."""
+    """``F.broadcast(df)`` when a count proves it small, else ``df`` unchanged."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
 
 
