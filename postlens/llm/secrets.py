@@ -84,8 +84,9 @@ def listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in every document. Sources are the owners, documents the repositories."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
-              for n, kind in enumerate(KINDS) if kind in BASE_KINDS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, n))).cast("long").alias(f"n_{kind}")
+              for n, kind in enumerate(BASE_KINDS)]
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_KINDS))
     shared = F.filter("spans", lambda s: s["owners"] > 1)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
