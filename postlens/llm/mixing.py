@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.common import read_table, uniform, word_count
@@ -45,6 +45,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap
         "source", "source_size", F.least(limit, F.coalesce(F.col("common") * F.col("weight"), limit)).alias("target"))
 
 
+def ranked(facts: DataFrame, targets: DataFrame, cap: int, seed: int) -> DataFrame:
+    """Certain copies (`whole`) of every document, its `rank` for one more, and the `bucket` of that rank.
+
+    Expected copies are the certain ones plus the probability of one more. Buckets follow the ranks, but are counted
+    from the usual probability of the source, so they fill evenly whatever the target. Documents that have all their
+    copies for certain have no rank and are spread over the buckets by chance.
+    """
+    luck = uniform("doc_id", seed=seed)
+
+    def odds(chance: Column) -> Column:
+        return chance / (1 - chance)
+
+    def further(expected: Column) -> Column:
+        """Probability of one more copy than the whole ones."""
+        return F.greatest(expected - F.floor(expected + 1e-9), F.lit(1e-12))
+
+    def share(odds: Column) -> Column:
+        return odds / (1 + odds)
+
+    expected = F.least(F.lit(float(cap)), F.col("rate") * F.col("liking"))
+    usual = F.least(F.lit(float(cap)), F.col("usual"))
+    has_rank = F.col("whole") < cap
+    return (facts.join(targets, F.col("source").eqNullSafe(F.col("from"))).drop("from")
+            .withColumn("expected", expected)
+            .withColumn("whole", F.floor(F.col("expected") + 1e-9))
+            .withColumn("order", odds(luck) / odds(further(F.col("expected"))))
+            .withColumn("rank", F.when(has_rank, share(F.col("order"))))
+            .withColumn("place", F.when(has_rank, share(F.col("order") * odds(further(usual)))).otherwise(luck))
+            .withColumn("bucket", F.floor(F.col("place") * RANK_BUCKETS))
+            .select("row", "doc_id", "source", "size", "source_size", "target", "whole", "rank", "bucket"))
+
+
 def mix(documents: DataFrame, weights: Sequence[float], share: float = 1.5, cap: int = 2, seed: int = 0,
         weight_column: str | None = None) -> DataFrame:
     """Copies to take of every document: row per document with doc_id, source, size, source_size, target, copies.
@@ -63,20 +95,10 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float = 1.5, cap:
     targets = source_targets(sizes.select("source", "source_size"), weights, share, cap)
     targets = targets.alias("t").join(sizes.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source"))).select(
         F.col("t.source").alias("from"), "t.source_size", "target",
-        F.when(F.col("liked") > 0, F.col("target") / F.col("liked")).otherwise(0.0).alias("rate"))
-
-    # Expected copies = certain whole copies + the probability of one more.
-    expected = F.least(F.lit(float(cap)), F.col("rate") * F.col("liking"))
-    chance = F.greatest(F.col("expected") - F.col("whole"), F.lit(1e-12))
-    luck = uniform("doc_id", seed=seed)
-    odds = luck / (1 - luck) / (chance / (1 - chance))
-    drawn = (facts.join(targets, F.col("source").eqNullSafe(F.col("from"))).drop("from")
-             .withColumn("expected", expected)
-             .withColumn("whole", F.floor(F.col("expected") + 1e-9))
-             .withColumn("rank", F.when(F.col("whole") < cap, odds / (1 + odds)))
-             .withColumn("bucket", F.floor(F.col("rank") * RANK_BUCKETS))
-             .select("row", "doc_id", "source", "size", "source_size", "target", "whole", "rank", "bucket"))
+        F.when(F.col("liked") > 0, F.col("target") / F.col("liked")).otherwise(0.0).alias("rate"),
+        F.when(F.col("t.source_size") > 0, F.col("target") / F.col("t.source_size")).otherwise(0.0).alias("usual"))
 
+    drawn = ranked(facts, targets, cap, seed)
     further = F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0)
     sums = drawn.groupBy("source", "bucket").agg(
         F.sum(further).alias("words"), F.sum(F.col("size") * F.col("whole")).alias("certain"),

@@ -7,7 +7,7 @@ import collections
 import pytest
 
 from postlens.llm.common import read_table
-from postlens.llm.mixing import mix, mixed_documents
+from postlens.llm.mixing import mix, mixed_documents, ranked
 
 
 def reshared(sizes, weights, share, cap):
@@ -65,5 +65,20 @@ def test_heavier_documents_are_drawn_more_often(spark, table):
     assert 2 < sum(heavy) / sum(light) < 4
 
 
+def test_ranks_fill_their_buckets_evenly_whatever_the_target(spark):
+    facts = spark.range(20_000).selectExpr("id as doc_id", "id as row", "10L as size", "1.0D as liking",
+                                           "element_at(array('all twice', 'nearly all', 'few', 'half'), int(id % 4) + 1) as source")
+    targets = spark.createDataFrame(
+        [(s, 50_000, 50_000 * r, r, r) for s, r in (("all twice", 2.0), ("nearly all", 0.9999), ("few", 0.001), ("half", 1.5))],
+        "from string, source_size long, target double, rate double, usual double")
+    rows = ranked(facts, targets, 2, 0).collect()
+    assert len(rows) == 20_000
+    for source in ("all twice", "nearly all", "few", "half"):
+        own = sorted((r for r in rows if r.source == source), key=lambda r: (r.bucket, r.rank or 0))
+        assert max(collections.Counter(r.bucket for r in own).values()) < 12
+        ranks = [r.rank for r in own]
+        assert ranks == [None] * len(own) if source == "all twice" else ranks == sorted(ranks)
+
+
 def test_empty_table(table):
     assert mix(table([]), (5, 2, 1)).count() == 0
