@@ -4,7 +4,8 @@ A document is far longer than a test item, so their similarity is near zero even
 counts is containment: the share of the item's five-word shingles that the document has. Items are partitioned by
 their number of shingles, and each partition has its own sketch size. An item's sketch holds its shingles with the
 smallest hashes, one more than a document may lack. A document that contains enough of an item therefore always hits
-its sketch, and candidates are then verified by their exact shingles.
+its sketch, and candidates are then verified by their exact shingles. Shingles that several items share, such as those
+of a common instruction, come last in the order of hashes: a document with just the instruction hits no sketch.
 """
 
 from __future__ import annotations
@@ -31,21 +32,20 @@ def shingles(text: str, width: int) -> set[tuple[str, ...]]:
 
 def build_index(items: list[tuple[int, str]], width: int, least: float) -> dict:
     """Sorted sketch hashes with the item of each, and the items."""
-    sketches, owners = [], []
-    for place, (_, text) in enumerate(items):
-        own = shingles(text, width)
-        if not own:
-            continue
-        partition = 1 << (len(own) - 1).bit_length()  # items of up to this many shingles
-        sketch = int((1 - least) * partition + 1e-9) + 1
-        words = b"\n".join(b" ".join(s) for s in own)
-        hashes = np.sort(shingle_hashes(word_codes(words)[0], width)[::width])[:sketch]
-        sketches.append(hashes)
-        owners.append(np.full(len(hashes), place))
+    own = []
+    for _, text in items:
+        words = b"\n".join(b" ".join(s) for s in shingles(text, width))
+        own.append(shingle_hashes(word_codes(words)[0], width)[::width])
+    every, items_with = np.unique(np.concatenate([*own, np.empty(0, np.uint64)]), return_counts=True)
+    sketches = []
+    for hashes in own:
+        partition = 1 << (len(hashes) - 1).bit_length()  # items of up to this many shingles
+        rarest_first = np.lexsort((hashes, items_with[np.searchsorted(every, hashes)]))
+        sketches.append(hashes[rarest_first[:int((1 - least) * partition + 1e-9) + 1]])
     hashes = np.concatenate([*sketches, np.empty(0, np.uint64)])
+    owners = np.repeat(np.arange(len(items)), np.array([len(s) for s in sketches], dtype=np.int64))
     order = np.argsort(hashes)
-    return {"hashes": hashes[order], "owners": np.concatenate([*owners, np.empty(0, np.int64)])[order],
-            "items": items}
+    return {"hashes": hashes[order], "owners": owners[order], "items": items}
 
 
 def search(batches: Iterator[pd.DataFrame], index: dict, width: int, least: float) -> Iterator[pd.DataFrame]:

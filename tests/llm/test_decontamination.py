@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from postlens.llm.common import read_table
-from postlens.llm.decontamination import decontaminate, find_leaks, shingles
+from postlens.llm.decontamination import build_index, decontaminate, find_leaks, shingles
 
 
 def plain(documents, items):
@@ -40,3 +40,11 @@ def test_partial_and_odd_items(spark, table, odd_rows):
     assert [r[0] for r in found] == [50, 51]
     assert find_leaks(table(rows), benchmark.where("false")).count() == 0
     assert find_leaks(table([]), benchmark).count() == 0
+
+
+def test_a_common_instruction_leads_to_no_candidates():
+    instruction = "Read the question with care and choose the one best answer from the list below"
+    items = [(i, f"{instruction} {' '.join(f'w{i}x{j}' for j in range(12))}") for i in range(50)]
+    index, alone = (build_index(texts, 5, 0.8) for texts in (items, [(0, instruction)]))
+    assert len(index["hashes"]) == len(set(index["hashes"].tolist())) >= 50 * 7
+    assert not set(index["hashes"].tolist()) & set(alone["hashes"].tolist())
