@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from postlens.llm.common import by_document, fold_of, read_table
 
 #: Bounds of the labelled text: documents of a language, bytes of a language, and bytes of all languages together.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES, ALL_BYTES = 64, 16_384, 1 << 20
+#: An automaton has at most two states per byte, so the broadcast tables of any number of languages stay below 0.5 GB.
+SAMPLE_DOCUMENTS, SAMPLE_BYTES, ALL_BYTES = 64, 16_384, 1 << 18
 #: Bytes of the stretches that are parsed side by side, and stretches at a time.
 STRETCH, SIDE_BY_SIDE = 256, 16_384
 #: ASCII characters that say nothing about the language. Words stay apart by their white space.
