@@ -6,6 +6,9 @@ row per piece is shuffled. Equal pieces are settled by their hash: all but the f
 meet under an anchor (at the edges of a repeated passage, or of an edit in a copy), their text is fetched, and the
 operator that uses this module compares it with a method of its own.
 
+A window is earlier than another only if its (doc_id, start) is strictly smaller. Rows that share an id are told apart
+by their `version`, so a row that is delivered twice never counts as a repeat of itself.
+
 Hot content stays harmless. A piece that occurs often within a batch is sent once for that batch. An anchor that very
 many different pieces share (a common line with ever other neighbours) is split: each window is then filed under its
 own hash.
@@ -29,8 +32,9 @@ from postlens.sources.stages import keep
 PART, PLACE_BITS = 1 << 16, 17
 #: Different pieces of one anchor that are compared as text. Above it, windows are filed one by one.
 MOST_PIECES = 100_000
-ROW = "anchor long, piece long, doc_id long, start int, n int, shift int"
-TEXT_ROW = "anchor long, doc_id long, start int, n int, shift int, body binary"
+ROW = "anchor long, piece long, doc_id long, version long, start int, n int, shift int"
+TEXT_ROW = "anchor long, doc_id long, version long, start int, n int, shift int, body binary"
+FOUND = "doc_id long, version long, start int, n int"
 
 
 @dataclass(frozen=True)
@@ -90,22 +94,31 @@ def pieces_of(texts: list[bytes], symbols: Symbols) -> dict[str, np.ndarray]:
     return {name: np.concatenate(column) for name, column in zip(names, columns, strict=True)}
 
 
-def first_of_each(values: np.ndarray) -> np.ndarray:
-    """Which entries are the first with their value."""
-    order = np.argsort(values, kind="stable")
+def ranks(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Rank of every (doc_id, start). Equal places have equal ranks."""
+    order = np.lexsort((start, doc_id))
+    rank = np.zeros(len(order), np.int64)
+    rank[order[1:]] = np.cumsum((np.diff(doc_id[order]) != 0) | (np.diff(start[order]) != 0))
+    return rank
+
+
+def first_of_each(values: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which entries have no entry of the same value and a smaller rank."""
+    order = np.lexsort((rank, values))
+    begins = np.flatnonzero(np.concatenate(([True], values[order[1:]] != values[order[:-1]]))[:len(order)])
     first = np.ones(len(values), bool)
-    first[order[1:]] = values[order[1:]] != values[order[:-1]]
+    first[order] = rank[order] == np.repeat(rank[order[begins]], np.diff(begins, append=len(order)))
     return first
 
 
 def find_pieces(batches: Iterator[pd.DataFrame], symbols: Symbols) -> Iterator[pd.DataFrame]:
     """Rows of all pieces. Repeats within a batch are already settled; they have shift -1 and are joined to ranges."""
     for batch in batches:
-        batch = batch.sort_values("doc_id", kind="stable")
-        ids = batch["doc_id"].to_numpy(np.int64)
+        batch = batch.drop_duplicates(["doc_id", "version"]).sort_values("doc_id", kind="stable")
+        ids, versions = batch["doc_id"].to_numpy(np.int64), batch["version"].to_numpy(np.int64)
         p = pieces_of([bytes(t) for t in batch["text"]], symbols)
-        new = first_of_each(p["piece"] ^ p["anchor"])
         doc_id = ids[p["text"]]
+        new = first_of_each(p["piece"] ^ p["anchor"], ranks(doc_id, p["start"]))
         follows = ~new[1:] & ~new[:-1] & (p["text"][1:] == p["text"][:-1]) & (p["start"][1:] == (p["start"] + p["n"])[:-1])
         lead = np.flatnonzero(np.concatenate(([True], ~follows))[:len(new)])
         n = np.add.reduceat(p["n"], lead) if len(lead) else p["n"]
@@ -113,7 +126,7 @@ def find_pieces(batches: Iterator[pd.DataFrame], symbols: Symbols) -> Iterator[p
         own = scramble((doc_id.astype(np.uint64) << np.uint64(24)) + p["start"].astype(np.uint64))
         yield pd.DataFrame({
             "anchor": np.where(new, p["anchor"], own)[lead].view(np.int64), "piece": p["piece"][lead].view(np.int64),
-            "doc_id": doc_id[lead], "start": p["start"][lead].astype(np.int32), "n": n.astype(np.int32),
+            "doc_id": doc_id[lead], "version": versions[p["text"]][lead], "start": p["start"][lead].astype(np.int32), "n": n.astype(np.int32),
             "shift": np.where(new, p["shift"], -1)[lead].astype(np.int32)})
 
 
@@ -121,20 +134,20 @@ def fetch_texts(batches: Iterator[pd.DataFrame], symbols: Symbols) -> Iterator[p
     """The text of every open piece. Pieces of crowded anchors are cut into their windows."""
     window, names = symbols.window, [c.split()[0] for c in TEXT_ROW.split(", ")]
     for batch in batches:
-        rows, seen = [], set()
-        for doc_id, text, pieces in batch.sort_values("doc_id").itertuples(index=False):
+        rows, seen = [], {}
+        for doc_id, version, text, pieces in batch.sort_values("doc_id").itertuples(index=False):
             parts = symbols.split(bytes(text))
             whole = symbols.join if symbols.words else b"".join
             for piece in sorted(pieces, key=lambda p: p["start"]):
                 start, n = piece["start"], piece["n"]
                 if not piece["crowded"]:
-                    rows.append((piece["anchor"], doc_id, start, n, piece["shift"], whole([parts[start:start + n + window - 1]])))
+                    rows.append((piece["anchor"], doc_id, version, start, n, piece["shift"], whole([parts[start:start + n + window - 1]])))
                     continue
                 for i in range(start, start + n):
                     body = whole([parts[i:i + window]])
                     key = int(np.uint64(hash_text(body)).view(np.int64))
-                    rows.append((key, doc_id, i, 1, -1 if key in seen else 0, b"" if key in seen else body))
-                    seen.add(key)
+                    settled = seen.setdefault(key, (doc_id, i)) < (doc_id, i)
+                    rows.append((key, doc_id, version, i, 1, -1 if settled else 0, b"" if settled else body))
         yield pd.DataFrame(rows, columns=names)
 
 
@@ -151,7 +164,7 @@ def whole_anchors(batches: Iterator[pd.DataFrame], compare: Callable[[pd.DataFra
 
     def result(rows: pd.DataFrame) -> pd.DataFrame:
         settled = rows["shift"] < 0
-        return pd.concat([rows.loc[settled, ["doc_id", "start", "n"]], compare(rows[~settled].reset_index(drop=True))])
+        return pd.concat([rows.loc[settled, ["doc_id", "version", "start", "n"]], compare(rows[~settled].reset_index(drop=True))])
 
     for batch in batches:
         waiting.append(batch)
@@ -166,32 +179,44 @@ def whole_anchors(batches: Iterator[pd.DataFrame], compare: Callable[[pd.DataFra
         yield result(pd.concat(waiting, ignore_index=True))
 
 
-def repeated_windows(documents: DataFrame, symbols: Symbols, compare: Callable[[pd.DataFrame], pd.DataFrame],
+def with_versions(documents: DataFrame) -> DataFrame:
+    """doc_id, version and text (binary) of every row. Different texts that share an id have different versions.
+
+    As a rule, no id has two texts. All versions are then 0, which takes no space in the shuffles.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    own = F.xxhash64("text")
+    shared = texts.where("doc_id is not null and text is not null").groupBy("doc_id").agg(
+        F.min(own).alias("least"), F.max(own).alias("most")).where("least != most")
+    return texts.select("doc_id", (F.lit(0).cast("long") if shared.isEmpty() else own).alias("version"), "text")
+
+
+def repeated_windows(texts: DataFrame, symbols: Symbols, compare: Callable[[pd.DataFrame], pd.DataFrame],
                      most_pieces: int = MOST_PIECES) -> DataFrame:
     """Windows that also start earlier (in a smaller doc_id, or earlier in the same document).
 
-    Returns one row per document with any: doc_id and `ranges`, an array of (start, n) for n windows from `start` on.
-    `compare` gets the text rows of whole anchors in the order of the documents, and returns doc_id, start and n of
-    the repeated windows among them.
+    `texts` has doc_id, version and text. Returns one row per document with any: doc_id, version and `ranges`, an array
+    of (start, n) for n windows from `start` on. `compare` gets the text rows of whole anchors in the order of the
+    documents, and returns doc_id, version, start and n of the repeated windows among them.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     known = texts.where("doc_id is not null and text is not null")
     of_anchor = Window.partitionBy("anchor")
-    before = F.lag("piece").over(of_anchor.orderBy("piece", "doc_id", "start"))
+    place = F.struct("doc_id", "start")
+    first = F.first(place).over(Window.partitionBy("anchor", "piece").orderBy("doc_id", "start"))
     mixed = F.min("piece").over(of_anchor) != F.max("piece").over(of_anchor)
     found = keep(
         known.mapInPandas(lambda b: find_pieces(b, symbols), ROW)
-        .withColumns({"settled": F.coalesce(before == F.col("piece"), F.lit(False)), "open": mixed,
+        .withColumns({"settled": (first < place) | (F.col("shift") < 0), "open": mixed,
                       "crowded": F.count("*").over(of_anchor) > most_pieces})
-        .withColumn("settled", F.col("settled") | (F.col("shift") < 0)).where("settled or open").drop("piece"))
+        .where("settled or open").drop("piece"))
 
-    asked = found.where("not settled").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "n", "shift", "crowded")).alias("pieces"))
-    compared = (known.join(asked, "doc_id").mapInPandas(lambda b: fetch_texts(b, symbols), TEXT_ROW)
+    asked = found.where("not settled").groupBy("doc_id", "version").agg(
+        F.collect_set(F.struct("anchor", "start", "n", "shift", "crowded")).alias("pieces"))
+    compared = (known.join(asked, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).mapInPandas(lambda b: fetch_texts(b, symbols), TEXT_ROW)
                 .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-                .mapInPandas(lambda b: whole_anchors(b, compare), "doc_id long, start int, n int"))
-    return found.where("settled").select("doc_id", "start", "n").union(compared).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "n")).alias("ranges"))
+                .mapInPandas(lambda b: whole_anchors(b, compare), FOUND))
+    return found.where("settled").select("doc_id", "version", "start", "n").union(compared).groupBy("doc_id", "version").agg(
+        F.collect_set(F.struct("start", "n")).alias("ranges"))
 
 
 def covered(ranges: list[dict], window: int) -> list[tuple[int, int]]:
@@ -219,7 +244,7 @@ def without_repeats(documents: DataFrame, symbols: Symbols, compare: Callable[[p
                 rows.append((doc_id, len(parts), sum(b - a for a, b in runs), len(runs), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "n_removed", "n_spans", "kept"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    repeats = repeated_windows(documents, symbols, compare, most_pieces)
-    return by_document(texts.join(repeats, "doc_id", "left"), ["text", "ranges"], of_batches,
+    texts = with_versions(documents)
+    repeats = repeated_windows(texts, symbols, compare, most_pieces)
+    return by_document(texts.join(repeats, ["doc_id", "version"], "left"), ["text", "ranges"], of_batches,
                        "n long, n_removed long, n_spans long, kept binary")

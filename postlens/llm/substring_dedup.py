@@ -8,6 +8,8 @@ of a factor and still occur elsewhere, so the parse resumes at the first window
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +41,28 @@ def factors(words: list[bytes], keys: list[bytes], index: dict[bytes, tuple[list
 def parse_blocks(rows: pd.DataFrame, window: int = WINDOW) -> pd.DataFrame:
     """Windows of the rows that an earlier row of the same anchor has too."""
     found, index, block = [], {}, None
-    for anchor, doc_id, start, n, body in rows[["anchor", "doc_id", "start", "n", "body"]].itertuples(index=False):
+    columns = rows[["anchor", "doc_id", "version", "start", "n", "body"]].itertuples(index=False, name=None)
+    for (anchor, doc_id), own in groupby(columns, key=lambda r: r[:2]):
         if anchor != block:
             index, block = {}, anchor
-        words = body.split(b" ")
-        ends = [-1]
-        for word in words:
-            ends.append(ends[-1] + 1 + len(word))
-        keys = [body[ends[i] + 1:ends[i + window]] for i in range(n)]
-        found += [(doc_id, start + at, count) for at, count in factors(words, keys, index, window)]
-        for i, key in enumerate(keys):
-            first, place = index.setdefault(key, (words, i))
-            if first is words and place != i:  # the text repeats itself
-                found.append((doc_id, start + i, 1))
-    return pd.DataFrame(found, columns=["doc_id", "start", "n"])
+        texts, first = [], {}  # the document's texts, and where each of its windows starts first
+        for _, _, version, start, n, body in own:
+            words = body.split(b" ")
+            ends = [-1]
+            for word in words:
+                ends.append(ends[-1] + 1 + len(word))
+            keys = [body[ends[i] + 1:ends[i + window]] for i in range(n)]
+            found += [(doc_id, version, start + at, count) for at, count in factors(words, keys, index, window)]
+            texts.append((version, start, words, keys))
+            for at, key in enumerate(keys, start):
+                if first.setdefault(key, at) > at:
+                    first[key] = at
+        for version, start, words, keys in texts:
+            for i, key in enumerate(keys):
+                index.setdefault(key, (words, i))
+                if first[key] < start + i:  # the document repeats itself
+                    found.append((doc_id, version, start + i, 1))
+    return pd.DataFrame(found, columns=["doc_id", "version", "start", "n"])
 
 
 def remove_repeated_words(documents: DataFrame, most_pieces: int = MOST_PIECES) -> DataFrame:
@@ -60,8 +70,8 @@ def remove_repeated_words(documents: DataFrame, most_pieces: int = MOST_PIECES)
 
     A word goes if a window of 20 words that covers it also starts earlier: in a smaller doc_id, or earlier in the
     same document. Windows are judged on the input and never cross documents. NULL texts have no words. Rows without
-    an id keep everything. Of rows that share an id, the repeats of each are removed from all. An empty table gives
-    an empty result.
+    an id keep everything. Of rows that share an id, only a smaller start is earlier, so a row that is delivered twice
+    keeps the same text both times. An empty table gives an empty result.
     """
     return without_repeats(documents, Symbols(WINDOW, ANCHOR, words=True), parse_blocks, most_pieces)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.common import read_table
-from postlens.llm.repeats import MOST_PIECES, Symbols, without_repeats
+from postlens.llm.repeats import MOST_PIECES, Symbols, ranks, without_repeats
 
 WINDOW, ANCHOR = 100, 24
 
@@ -52,6 +52,7 @@ def compare_suffixes(rows: pd.DataFrame, window: int = WINDOW, anchor: int = ANC
     for cell, at, body in zip(cells, first, rows["body"], strict=True):
         cell[at:at + len(body)] = np.frombuffer(body, np.uint8)
     repeated = np.zeros((len(rows), reach + 2), bool)
+    rank = ranks(rows["doc_id"].to_numpy(), rows["start"].to_numpy() - first)  # holds for the windows of any column
     for column, order, joined in suffix_columns(np.ascontiguousarray(cells.T), window, reach):
         if not joined.any():
             continue
@@ -60,13 +61,13 @@ def compare_suffixes(rows: pd.DataFrame, window: int = WINDOW, anchor: int = ANC
         members, group = order[inside], group[inside]
         if len(members):
             begins = np.flatnonzero(np.diff(group, prepend=-1))
-            earliest = np.minimum.reduceat(members, begins)
-            repeated[members, column] = members != np.repeat(earliest, np.diff(begins, append=len(members)))
+            earliest = np.minimum.reduceat(rank[members], begins)
+            repeated[members, column] = rank[members] != np.repeat(earliest, np.diff(begins, append=len(members)))
     edges = np.diff(repeated, axis=1, prepend=False)
     row, column = np.nonzero(edges)
     row, begin, stop = row[::2], column[::2], column[1::2]
-    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "n": stop - begin,
-                         "start": rows["start"].to_numpy()[row] + begin - first[row]})[["doc_id", "start", "n"]]
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "version": rows["version"].to_numpy()[row],
+                         "start": rows["start"].to_numpy()[row] + begin - first[row], "n": stop - begin})
 
 
 def remove_repeated_bytes(documents: DataFrame, most_pieces: int = MOST_PIECES) -> DataFrame:
@@ -74,8 +75,8 @@ def remove_repeated_bytes(documents: DataFrame, most_pieces: int = MOST_PIECES)
 
     A byte goes if a 100-byte string that covers it also starts earlier: in a smaller doc_id, or earlier in the same
     document. Strings are judged on the input and never cross documents. NULL texts are empty. Rows without an id
-    keep everything. Of rows that share an id, the repeats of each are removed from all. An empty table gives an
-    empty result.
+    keep everything. Of rows that share an id, only a smaller start is earlier, so a row that is delivered twice keeps
+    the same text both times. An empty table gives an empty result.
     """
     return without_repeats(documents, Symbols(WINDOW, ANCHOR, words=False), compare_suffixes, most_pieces)
 
