@@ -7,10 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.sources.stages import keep
+
 #: A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: The same white space, as the characters to strip from a line's ends.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Column that tells the rows of a table apart, whatever their ids.
+ROW_KEY = "_row_key"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -19,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def with_row_keys(documents: DataFrame) -> DataFrame:
+    """The documents with a ROW_KEY each. They are saved, so that every later read sees the same keys."""
+    return keep(documents.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
+def by_row_key(rows: DataFrame) -> DataFrame:
+    """The rows with their ROW_KEY in place of their doc_id, for operators that report by doc_id."""
+    return rows.withColumn("doc_id", F.col(ROW_KEY))
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

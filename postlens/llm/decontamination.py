@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import by_document, read_table
+from postlens.llm.common import ROW_KEY, by_document, by_row_key, read_table, with_row_keys
 from postlens.llm.tokens import shingle_hashes, word_codes
 
 #: Characters of benchmark text that one pass over the documents searches for. Its index is broadcast.
@@ -94,9 +94,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that contain a benchmark item."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id"), "doc_id", "left_anti").select(
-        *documents.columns)
+    """The documents without those that contain a benchmark item. Each row is judged by its own text."""
+    rows = with_row_keys(documents)
+    leaks = find_leaks(by_row_key(rows), benchmark).select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(leaks, ROW_KEY, "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.common import read_table, uniform, word_count
+from postlens.llm.common import ROW_KEY, read_table, uniform, with_row_keys, word_count
 from postlens.sources.stages import keep
 
 RANK_BUCKETS = 4096
@@ -50,9 +50,10 @@ def ranked(facts: DataFrame, targets: DataFrame, cap: int, seed: int) -> DataFra
 
     Expected copies are the certain ones plus the probability of one more. Buckets follow the ranks, but are counted
     from the usual probability of the source, so they fill evenly whatever the target. Documents that have all their
-    copies for certain have no rank and are spread over the buckets by chance.
+    copies for certain have no rank and are spread over the buckets by chance. Documents without an id have the luck of
+    their row.
     """
-    luck = uniform("doc_id", seed=seed)
+    luck = uniform("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")), seed=seed)
 
     def odds(chance: Column) -> Column:
         return chance / (1 - chance)
@@ -78,18 +79,19 @@ def ranked(facts: DataFrame, targets: DataFrame, cap: int, seed: int) -> DataFra
 
 
 def mix(documents: DataFrame, weights: Sequence[float], share: float = 1.5, cap: int = 2, seed: int = 0,
-        weight_column: str | None = None) -> DataFrame:
+        weight_column: str | None = None, key_column: str | None = None) -> DataFrame:
     """Copies to take of every document: row per document with doc_id, source, size, source_size, target, copies.
 
     `documents` needs doc_id, source and text; `weight_column` may name a positive weight that makes a document
-    likelier than others of its source. A NULL or empty text has size 0 and gets whole copies only. A NULL source is
+    likelier than others of its source. `key_column` may name a saved number that tells all rows apart; it is returned
+    too. A NULL or empty text has size 0 and gets whole copies only. A NULL source is
     a source of its own. Repeated rows count as separate documents. No document gets more than `cap` copies. An
     empty table gives an empty result.
     """
     weight = F.greatest(F.coalesce(F.col(weight_column).cast("double"), F.lit(0.0)), F.lit(1e-9)) \
         if weight_column else F.lit(1.0)
     facts = keep(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("liking"),
-                             F.monotonically_increasing_id().alias("row")))
+                             (F.col(key_column) if key_column else F.monotonically_increasing_id()).alias("row")))
     sizes = facts.groupBy("source").agg(F.sum("size").alias("source_size"),
                                         F.sum(F.col("size") * F.col("liking")).alias("liked"))
     targets = source_targets(sizes.select("source", "source_size"), weights, share, cap)
@@ -126,7 +128,8 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float = 1.5, cap:
                .select(F.col("nearest.row").alias("row"), F.lit(1).alias("last")))
     copies = F.col("whole") + F.col("extra").cast("long") + F.coalesce("last", F.lit(0))
     return filled.join(closing, "row", "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+        "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"),
+        *([F.col("row").alias(key_column)] if key_column else []))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +139,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
-    """The mix itself: every document as often as it was drawn. Rows that share an id are drawn alike."""
-    copies = (mix(documents, weights).where("copies > 0").groupBy(F.col("doc_id").alias("drawn"))
-              .agg(F.min("copies").alias("times")))
-    return (documents.join(copies, documents["doc_id"].eqNullSafe(F.col("drawn")))
-            .select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), "times")))
-            .drop("col"))
+    """The mix itself: every row as often as it was drawn, whether or not it has an id or shares it."""
+    rows = with_row_keys(documents)
+    copies = mix(rows, weights, key_column=ROW_KEY).where("copies > 0").select(ROW_KEY, F.col("copies").alias("_times"))
+    return (rows.join(copies, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+            .select(*documents.columns))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import by_document, read_table
+from postlens.llm.common import ROW_KEY, by_document, by_row_key, read_table, with_row_keys
 from postlens.operators.components import connected_components
 from postlens.sources.stages import keep
 
@@ -145,10 +145,12 @@ def near_duplicates(documents: DataFrame, width: int = 3, radius: int = 2) -> Da
 
 
 def without_near_duplicates(documents: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """One document of each component: the one with the smallest doc_id."""
-    found = near_duplicates(documents, width, radius)
-    return documents.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
-        *documents.columns)
+    """Exactly one row of each component: one with the smallest doc_id, or without an id if none has any."""
+    rows = with_row_keys(documents)
+    found = near_duplicates(by_row_key(rows), width, radius).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))
+    kept = rows.select("doc_id", ROW_KEY).join(found, ROW_KEY).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(*documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
