@@ -71,20 +71,21 @@ def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, count: int) ->
         block = block.sort_values("vec_id")
         ids, vectors = block["vec_id"].to_numpy(), np.stack(block["embedding"]).astype(np.float64)
         forest = PrefixForest(vectors)
-        asked, points = queries["vec_id"].to_numpy(), np.stack(queries["embedding"]).astype(np.float64)
+        asked, keys = queries["vec_id"].to_numpy(), queries["row"].to_numpy()
+        points = np.stack(queries["embedding"]).astype(np.float64)
         for at in range(0, len(points), AT_ONCE):
             part = points[at:at + AT_ONCE]
             scores = np.where(forest.candidates(part, max(SHARE * len(ids), LEAST)), part @ vectors.T, -np.inf)
             scores[asked[at:at + AT_ONCE, None] == ids] = -np.inf
             least = np.partition(scores, -min(count, len(ids)), axis=1)[:, -min(count, len(ids))]
-            for query, point, row, low in zip(asked[at:], part, scores, least, strict=False):
+            for key, query, point, row, low in zip(keys[at:], asked[at:], part, scores, least, strict=False):
                 # Sums in one fixed order give equal vectors equal scores, so that ties go to the smaller id.
                 near = np.flatnonzero((row >= low - 1e-9 * max(1.0, abs(low))) & (row > -np.inf)) \
                     if low > -np.inf else np.flatnonzero(row > -np.inf)
                 exact = (vectors[near] * point).sum(axis=1)
                 best = np.lexsort((ids[near], -exact))[:count]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found.append(pd.DataFrame({"row": key, "query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
+    return pd.concat(found) if found else pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []})
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -106,21 +107,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, count: int = 20)
     """query_id, rank (from 1), vec_id and score of the `count` nearest vectors found for each query.
 
     A query is never its own neighbour. Ties go to the smaller vec_id. If there are fewer other vectors than `count`,
-    all are returned. Rows that share an id count as one query each but not as neighbours of each other.
+    all are returned. Repeated rows count once, as queries and as neighbours. Different vectors that share an id are
+    queries of their own, each with all its neighbours, but not neighbours of each other.
     """
-    vectors = keep(usable(vectors))
+    vectors = keep(usable(vectors).dropDuplicates(["vec_id", "embedding"]).withColumn("row", F.monotonically_increasing_id()))
     queries = vectors.where(is_query)
     row_blocks, query_blocks = (max(1, -(-t.count() // BLOCK)) for t in (vectors, queries))
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return rows.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
+        return rows.select("row", "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
                            F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)")).alias(other))
 
     asked = dealt(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy("query_block", "row_block")
     held = dealt(vectors, "row_block", row_blocks, "query_block", query_blocks).groupBy("query_block", "row_block")
     near = asked.cogroup(held).applyInPandas(
-        lambda q, b: nearest_in_block(q, b, count), "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        lambda q, b: nearest_in_block(q, b, count), "row long, query_id long, vec_id long, score double")
+    best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select(
         "query_id", "rank", "vec_id", "score")
 

@@ -58,3 +58,16 @@ def test_few_and_no_vectors(spark):
     found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1, 4.0), (2, 2, 0.0)]
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_repeated_rows_lose_no_neighbours(spark):
+    rnd = np.random.default_rng(8)
+    rows = [(i, rnd.normal(size=4).astype(np.float32).tolist(), None, 0) for i in range(60)]
+    other = (20, [-x for x in rows[20][1]], None, 0)
+    found = nearest_neighbours(spark.createDataFrame([*rows, rows[0], rows[7], other], SCHEMA), F.col("vec_id") % 20 == 0)
+    found = sorted(found.collect(), key=lambda r: r["rank"])
+    once = {r[0]: r[1] for r in rows if r[0] != 20}
+    near = exact(once | {20: rows[20][1], 1000: other[1]}, [0])[0]
+    assert [r.vec_id for r in found if r.query_id == 0] == [20 if i == 1000 else i for i in near]
+    both = [exact(once | {20: v}, [20])[20] for v in (rows[20][1], other[1])]
+    assert sorted(r.vec_id for r in found if r.query_id == 20) == sorted(both[0] + both[1])
