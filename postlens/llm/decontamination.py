@@ -6,6 +6,8 @@ their number of shingles, and each partition has its own sketch size. An item's
 smallest hashes, one more than a document may lack. A document that contains enough of an item therefore always hits
 its sketch, and candidates are then verified by their exact shingles. Shingles that several items share, such as those
 of a common instruction, come last in the order of hashes: a document with just the instruction hits no sketch.
+
+An item of fewer than five words is a single shingle of its own width and is looked up at that width.
 """
 
 from __future__ import annotations
@@ -48,19 +50,30 @@ def build_index(items: list[tuple[int, str]], width: int, least: float) -> dict:
     return {"hashes": hashes[order], "owners": owners[order], "items": items}
 
 
-def search(batches: Iterator[pd.DataFrame], index: dict, width: int, least: float) -> Iterator[pd.DataFrame]:
-    """Items that the documents of each batch contain."""
-    filter_bits = np.zeros(1 << 20, dtype=bool)
-    filter_bits[index["hashes"] >> np.uint64(44)] = True
+def build_indexes(items: list[tuple[int, str]], width: int, least: float) -> dict[int, dict]:
+    """An index for every shingle width in use: `width`, and the number of words of each shorter item."""
+    by_width: dict[int, list[tuple[int, str]]] = {}
+    for item, text in items:
+        if words := len(text.encode().split()):
+            by_width.setdefault(min(width, words), []).append((item, text))
+    return {own: build_index(part, own, least) for own, part in by_width.items()}
+
+
+def search(batches: Iterator[pd.DataFrame], indexes: dict[int, dict], least: float) -> Iterator[pd.DataFrame]:
+    """Items that the documents of each batch contain. indexes: by shingle width."""
+    filters = {width: np.zeros(1 << 20, dtype=bool) for width in indexes}
+    for width, index in indexes.items():
+        filters[width][index["hashes"] >> np.uint64(44)] = True
     for batch in batches:
         found = []
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            hashes = shingle_hashes(word_codes(text.encode())[0], width)
-            hashes = np.unique(hashes[filter_bits[hashes >> np.uint64(44)]])
-            low, high = (np.searchsorted(index["hashes"], hashes, side) for side in ("left", "right"))
-            hits = {int(o) for a, b in zip(low, high, strict=True) for o in index["owners"][a:b]}
-            if hits:
-                own = shingles(text, width)
+            codes = word_codes(text.encode())[0]
+            for width, index in indexes.items():
+                hashes = shingle_hashes(codes, width)
+                hashes = np.unique(hashes[filters[width][hashes >> np.uint64(44)]])
+                low, high = (np.searchsorted(index["hashes"], hashes, side) for side in ("left", "right"))
+                hits = {int(o) for a, b in zip(low, high, strict=True) for o in index["owners"][a:b]}
+                own = shingles(text, width) if hits else set()
                 for hit in sorted(hits):
                     item, words = index["items"][hit]
                     wanted = shingles(words, width)
@@ -73,8 +86,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
     """Pairs of documents and the benchmark items in them: doc_id, item_id, containment, n_shingles.
 
     Texts are compared in lower case, word by word. A pair is reported if the document has at least the share `least`
-    of the item's distinct shingles. NULL and empty texts and items of fewer than `width` words match nothing.
-    Repeated rows are reported each, on either side. Long benchmarks are searched in
+    of the item's distinct shingles. An item of fewer than `width` words is one shingle: a document must hold it whole.
+    NULL and empty texts match nothing. Repeated rows are reported each, on either side. Long benchmarks are searched in
     blocks, one pass over the documents each, so the broadcast index stays small.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("text is not null")
@@ -85,9 +98,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
         shared = documents.sparkSession.sparkContext.broadcast(
-            build_index([tuple(row) for row in part.collect()], width, least))
+            build_indexes([tuple(row) for row in part.collect()], width, least))
         leaks = by_document(texts, [F.lower("text").alias("text")],
-                            lambda batches, shared=shared: search(batches, shared.value, width, least),
+                            lambda batches, shared=shared: search(batches, shared.value, least),
                             "item_id long, containment double, n_shingles long")
         found = leaks if found is None else found.union(leaks)
     return found

@@ -42,6 +42,13 @@ def test_partial_and_odd_items(spark, table, odd_rows):
     assert find_leaks(table([]), benchmark).count() == 0
 
 
+def test_short_items_are_found_whole(spark, table):
+    rows = [(1, "they say that Four  words\nare enough"), (2, "four other words are"), (3, "one"), (4, None)]
+    items = [(1, "four words are enough"), (2, "One"), (3, "say that"), (4, " "), (5, "they say that four words are")]
+    found = find_leaks(table(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0, 1), (1, 3, 1.0, 1), (1, 5, 1.0, 2), (3, 2, 1.0, 1)]
+
+
 def test_a_common_instruction_leads_to_no_candidates():
     instruction = "Read the question with care and choose the one best answer from the list below"
     items = [(i, f"{instruction} {' '.join(f'w{i}x{j}' for j in range(12))}") for i in range(50)]
