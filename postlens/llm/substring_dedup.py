@@ -3,7 +3,8 @@
 The corpus itself is the reference, cut into blocks: the texts that share an anchor. Each text is parsed greedily
 against the index of its block, which holds everything that came earlier: a factor is the longest stretch that goes on
 alike in the text and the reference. Factors of at least a window are duplicates. A window may also straddle the end
-of a factor and still occur elsewhere, so the parse resumes at the first window that crosses the boundary.
+of a factor and still occur elsewhere, so the parse resumes at the first window that crosses the boundary. Only texts
+that match in part are parsed: pieces that are equal as a whole are settled before, by their 64-bit hashes.
 """
 
 from __future__ import annotations

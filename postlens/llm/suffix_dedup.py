@@ -4,7 +4,8 @@ Texts that may repeat each other are laid in rows, aligned at the anchor they sh
 each round puts one more symbol in front of every text at once: a stable sort by that symbol turns the order of the
 shorter suffixes into the order of the longer ones (the symbols in this order are the collection's positional
 Burrows-Wheeler transform), and the lengths of common prefixes between neighbours are updated along with it. Neighbours
-whose common prefix is as long as the window are repeats, byte for byte; no hash decides this.
+whose common prefix is as long as the window are repeats, byte for byte. Only texts that match in part get here: pieces
+that are equal as a whole are settled before, by their 64-bit hashes.
 
 Spark's shuffle files are the sequential files of the construction: they bring the texts of an anchor together in
 order, and blocks of bounded size are read from them one after the other.
