@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +66,17 @@ def by_document(documents: DataFrame, inputs: list[Column | str], function: Call
     """
     found = documents.select(F.col("doc_id").cast("string"), *inputs).mapInPandas(function, f"doc_id string, {outputs}")
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def rows_where(documents: DataFrame, text: Column, judge: Callable[[list], Sequence[bool]]) -> DataFrame:
+    """The rows whose `text` passes. `judge` gets the texts of a batch at a time.
+
+    Rows pass through as they are, so they need no id, nothing is joined and nothing is written.
+    """
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            last = batch.num_columns - 1
+            passed = pa.array([bool(p) for p in judge(batch.column(last).to_pylist())], pa.bool_())
+            yield batch.select(list(range(last))).filter(passed)
+
+    return documents.select("*", text.alias("_judged")).mapInArrow(of_batches, documents.schema)

@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import ROW_KEY, by_document, by_row_key, read_table, with_row_keys
+from postlens.llm.common import by_document, read_table, rows_where
 from postlens.llm.tokens import shingle_hashes, word_codes
 
 #: Characters of benchmark text that one pass over the documents searches for. Its index is broadcast.
@@ -82,6 +83,16 @@ def search(batches: Iterator[pd.DataFrame], indexes: dict[int, dict], least: flo
         yield pd.DataFrame(found, columns=["doc_id", "item_id", "containment", "n_shingles"], dtype=object)
 
 
+def shared_indexes(benchmark: DataFrame, width: int, least: float) -> Iterator[Broadcast]:
+    """Indexes of the benchmark, in blocks of a bounded size."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("text is not null")
+    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(characters // BLOCK_CHARACTERS) + 1
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
+        yield benchmark.sparkSession.sparkContext.broadcast(build_indexes([tuple(row) for row in part.collect()], width, least))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
     """Pairs of documents and the benchmark items in them: doc_id, item_id, containment, n_shingles.
 
@@ -90,27 +101,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
     NULL and empty texts match nothing. Repeated rows are reported each, on either side. Long benchmarks are searched in
     blocks, one pass over the documents each, so the broadcast index stays small.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("text is not null")
-    texts = documents.where("text is not null")
-    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(characters // BLOCK_CHARACTERS) + 1
     found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
-        shared = documents.sparkSession.sparkContext.broadcast(
-            build_indexes([tuple(row) for row in part.collect()], width, least))
-        leaks = by_document(texts, [F.lower("text").alias("text")],
+    for shared in shared_indexes(benchmark, width, least):
+        leaks = by_document(documents.where("text is not null"), [F.lower("text").alias("text")],
                             lambda batches, shared=shared: search(batches, shared.value, least),
                             "item_id long, containment double, n_shingles long")
         found = leaks if found is None else found.union(leaks)
     return found
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that contain a benchmark item. Each row is judged by its own text."""
-    rows = with_row_keys(documents)
-    leaks = find_leaks(by_row_key(rows), benchmark).select(F.col("doc_id").alias(ROW_KEY))
-    return rows.join(leaks, ROW_KEY, "left_anti").select(*documents.columns)
+def decontaminate(documents: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
+    """The documents without those that contain a benchmark item. Each row is judged by its own text.
+
+    Documents without a text stay. Repeated rows stay or go together. An empty table gives an empty result.
+    """
+    for shared in shared_indexes(benchmark, width, least):
+        def clean(texts: list[str | None], shared: Broadcast = shared) -> np.ndarray:
+            batch = pd.DataFrame({"doc_id": range(len(texts)), "text": [t or "" for t in texts]})
+            passed = np.ones(len(texts), bool)
+            for leaks in search(iter([batch]), shared.value, least):
+                passed[leaks["doc_id"].to_numpy(np.int64)] = False
+            return passed
+
+        documents = rows_where(documents, F.lower("text"), clean)
+    return documents
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import ROW_KEY, by_document, by_row_key, fold_of, read_table, uniform, with_row_keys
+from postlens.llm.common import by_document, fold_of, read_table, rows_where, uniform
 
 STEP, STEPS = 4, 4            # a filter sees STEPS blocks of STEP bytes
 CHANNELS, FILTERS = 7, 16     # the last channel is the repetition flag
@@ -164,7 +164,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents that score at least `least`. Each row is judged by its own text, with or without an id."""
-    rows = with_row_keys(documents)
-    poor = score_documents(by_row_key(rows), trained_on_folds(documents, labels)).where(F.col("score") < least)
-    return rows.join(poor.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(*documents.columns)
+    """The documents that score at least `least`. Each row is judged by its own text, with or without an id.
+
+    NULL texts are judged as empty ones. Repeated rows stay or go together. An empty table gives an empty result.
+    """
+    network = trained_on_folds(documents, labels)
+    return rows_where(documents, F.col("text").cast("binary"),
+                      lambda texts: [score >= least for score in network.score([t or b"" for t in texts])])
