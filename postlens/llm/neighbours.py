@@ -2,8 +2,9 @@
 
 Every tree of a forest gives each vector a 64-bit hash string, one bit per random hyperplane, and keeps the strings in
 a sorted array. A query descends each tree to its longest matching prefix, whose length differs from query to query.
-Then all trees ascend together, one bit at a time, and every step adds the vectors that share the shorter prefix, until
-there are enough candidates. Candidates are ranked by their exact inner products.
+Then all trees ascend together. Every step shortens the prefixes until they match twice as many vectors, and compares
+the query with those that are new. The search ends when two steps in a row bring no nearer vector: soon where vectors
+form groups, late where they don't. Only inner products with found vectors are ever computed.
 
 The queries are a stated share of the vectors. They meet all vectors block by block, so no task or driver ever holds
 more than one block of each, and each block returns only its nearest candidates.
@@ -19,11 +20,17 @@ from pyspark.sql import functions as F
 from postlens.llm.common import read_table
 from postlens.sources.stages import keep
 
-#: Vectors and queries of a block, and queries that are ranked at a time.
+#: Vectors and queries of a block, and queries that are looked up at a time.
 BLOCK, AT_ONCE = 16_384, 128
-#: Trees of a forest. Ascent stops once the matches in all trees number this share of the block, or this many.
-TREES, SHARE, LEAST = 48, 1.5, 20_000
-BITS = 64
+#: Trees of a forest, and bits of a hash string.
+TREES, BITS = 48, 64
+#: Steps without a nearer vector that end a search.
+IDLE_STEPS = 2
+
+
+def inner_products(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Inner product of each vector with one point."""
+    return vectors @ point
 
 
 class PrefixForest:
@@ -42,30 +49,43 @@ class PrefixForest:
     def _strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return np.packbits(vectors.astype(np.float32) @ planes > 0, axis=1).view(">u8").ravel().astype(np.uint64)
 
-    def candidates(self, queries: np.ndarray, enough: float) -> np.ndarray:
-        """Which vectors each query is compared with, as query x vector."""
+    def matches(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and end of the vectors that share a prefix with each query: query x tree x prefix, the longest first."""
         flat = np.column_stack((queries, np.zeros(len(queries))))
-        strings = np.array([self._strings(flat, planes) for planes in self.planes])
-        low, high = (np.zeros(strings.shape, np.int64) for _ in range(2))
-        climbing = np.arange(len(queries))
-        for depth in range(BITS, -1, -1):  # all trees ascend together
-            rest = np.uint64((1 << (BITS - depth)) - 1)
-            for tree, ordered in enumerate(self.sorted):
-                own = strings[tree, climbing]
-                low[tree, climbing] = np.searchsorted(ordered, own & ~rest, "left")
-                high[tree, climbing] = np.searchsorted(ordered, own | rest, "right")
-            climbing = climbing[(high - low)[:, climbing].sum(axis=0) < enough]
-            if not len(climbing):
-                break
-        found = np.zeros((len(queries), self.rows.shape[1]), bool)
-        for tree, rows in enumerate(self.rows):
-            for query, (a, b) in enumerate(zip(low[tree], high[tree], strict=True)):
-                found[query, rows[a:b]] = True
-        return found
+        rest = np.array([(1 << cut) - 1 for cut in range(BITS + 1)], np.uint64)
+        bounds = [np.empty((len(queries), len(self.rows), BITS + 1), np.int64) for _ in range(2)]
+        for tree, ordered in enumerate(self.sorted):
+            own = self._strings(flat, self.planes[tree])[:, None]
+            bounds[0][:, tree] = np.searchsorted(ordered, own & ~rest, "left")
+            bounds[1][:, tree] = np.searchsorted(ordered, own | rest, "right")
+        return bounds[0], bounds[1]
+
+    def nearest(self, vectors: np.ndarray, point: np.ndarray, low: np.ndarray, high: np.ndarray, count: int,
+                left_out: np.ndarray) -> np.ndarray:
+        """The found vectors that are at least as near to a point as the `count`-th nearest of them."""
+        sizes = (high - low).sum(axis=0)
+        scores, seen, best, enough, idle = np.full(len(vectors), -np.inf), left_out.copy(), np.full(count, -np.inf), 2 * count, 0
+        begins = ends = low[:, 0]
+        while True:
+            depth = min(int(np.searchsorted(sizes, enough)), BITS)
+            found = np.zeros(len(vectors), bool)
+            for rows, begin, end, old, new in zip(self.rows, low[:, depth], begins, ends, high[:, depth], strict=True):
+                found[rows[begin:end]] = True  # what the longer prefixes matched lies in between
+                found[rows[old:new]] = True
+            begins, ends = low[:, depth], high[:, depth]
+            new = np.flatnonzero(found & ~seen)
+            seen[new] = True
+            scores[new] = inner_products(vectors[new], point)
+            before, best = best[0], np.sort(np.concatenate((best, scores[new[scores[new] > best[0]]])))[-count:]
+            idle = idle + 1 if best[0] == before and before > -np.inf else 0
+            if depth == BITS or idle == IDLE_STEPS:
+                slack = 1e-9 * max(1.0, abs(best[0])) if best[0] > -np.inf else 0.0
+                return np.flatnonzero((scores > -np.inf) & (scores >= best[0] - slack))
+            enough = 2 * sizes[depth]
 
 
 def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The `count` nearest candidates of every query within one block."""
+    """The `count` nearest of the vectors that the forest finds for every query within one block."""
     found = []
     if len(queries) and len(block):
         block = block.sort_values("vec_id")
@@ -74,14 +94,10 @@ def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, count: int) ->
         asked, keys = queries["vec_id"].to_numpy(), queries["row"].to_numpy()
         points = np.stack(queries["embedding"]).astype(np.float64)
         for at in range(0, len(points), AT_ONCE):
-            part = points[at:at + AT_ONCE]
-            scores = np.where(forest.candidates(part, max(SHARE * len(ids), LEAST)), part @ vectors.T, -np.inf)
-            scores[asked[at:at + AT_ONCE, None] == ids] = -np.inf
-            least = np.partition(scores, -min(count, len(ids)), axis=1)[:, -min(count, len(ids))]
-            for key, query, point, row, low in zip(keys[at:], asked[at:], part, scores, least, strict=False):
+            bounds = forest.matches(points[at:at + AT_ONCE])
+            for key, query, point, low, high in zip(keys[at:], asked[at:], points[at:], *bounds, strict=False):
+                near = forest.nearest(vectors, point, low, high, count, ids == query)
                 # Sums in one fixed order give equal vectors equal scores, so that ties go to the smaller id.
-                near = np.flatnonzero((row >= low - 1e-9 * max(1.0, abs(low))) & (row > -np.inf)) \
-                    if low > -np.inf else np.flatnonzero(row > -np.inf)
                 exact = (vectors[near] * point).sum(axis=1)
                 best = np.lexsort((ids[near], -exact))[:count]
                 found.append(pd.DataFrame({"row": key, "query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
@@ -115,7 +131,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, count: int = 20)
     row_blocks, query_blocks = (max(1, -(-t.count() // BLOCK)) for t in (vectors, queries))
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return rows.select("row", "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
+        # Both sides come from one table. New aliases keep their columns apart when Spark drops unused ones.
+        return rows.select(*[F.col(c).alias(c) for c in ("row", "vec_id", "embedding")], F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
                            F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)")).alias(other))
 
     asked = dealt(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy("query_block", "row_block")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from postlens.llm import neighbours
 from postlens.llm.common import read_table
-from postlens.llm.neighbours import PrefixForest, nearest_neighbours, vector_neighbours
+from postlens.llm.neighbours import nearest_neighbours, vector_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score string, rank int"
 
@@ -30,14 +31,27 @@ def test_recall_on_real_vectors(spark, data_root):
     assert sum(r.vec_id in truth[r.query_id] for r in found) / len(found) > 0.95
 
 
-def test_forest_saves_comparisons_without_losing_neighbours():
-    rnd = np.random.default_rng(5)
+def test_forest_saves_products_without_losing_neighbours(monkeypatch):
+    rnd = np.random.default_rng(6)
     centres = rnd.normal(size=(200, 32)) * 3
     vectors = centres[rnd.integers(0, 200, 16_000)] + rnd.normal(size=(16_000, 32)) * 0.3
-    looked = PrefixForest(vectors).candidates(vectors[:50], 2_000)
-    nearest = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, :20]
-    assert looked.mean() < 0.25
-    assert np.take_along_axis(looked, nearest, axis=1).mean() > 0.95
+    block = pd.DataFrame({"row": range(16_000), "vec_id": range(16_000), "embedding": list(vectors)})
+    products = []
+    multiply = neighbours.inner_products
+    monkeypatch.setattr(neighbours, "inner_products", lambda v, p: products.append(len(v)) or multiply(v, p))
+    found = neighbours.nearest_in_block(block[::400], block, 20)
+    truth = np.argsort(-(vectors[::400] @ vectors.T), axis=1)
+    near = [set(row[row != q][:20]) for q, row in zip(range(0, 16_000, 400), truth, strict=True)]
+    assert sum(v in near[q // 400] for q, v in zip(found["query_id"], found["vec_id"], strict=True)) > 0.95 * 20 * 40
+    assert sum(products) < 0.25 * 40 * 16_000
+
+
+def test_every_choice_of_columns(spark, data_root):
+    found = vector_neighbours(spark, f"{data_root}/sf0.001")
+    count = found.count()
+    assert count > 0
+    for columns in (*[[c] for c in found.columns], ["vec_id", "score"]):
+        assert len(found.select(*columns).collect()) == count
 
 
 def test_odd_vectors(spark, monkeypatch):
