@@ -22,7 +22,10 @@ def row_count_at_most(df: DataFrame, limit: int) -> int | None:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when a count proves it small, else ``df`` unchanged."""
+    """``F.broadcast(df)`` when a count proves it small, else ``df`` unchanged.
+
+    The count runs the plan of ``df``, so a table that is derived from many rows should be saved first.
+    """
     return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
 
 

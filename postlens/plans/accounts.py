@@ -48,7 +48,7 @@ def amplified_handles(kept: DataFrame) -> DataFrame:
         F.sum("posts").alias("posts"), F.count("user_screen_name").alias("accounts"),
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
     )
-    names = kept.select(F.lower("user_screen_name").alias("_name")).where("_name is not null").distinct()
+    names = keep(kept.select(F.lower("user_screen_name").alias("_name")).where("_name is not null").distinct())
     return handles.join(broadcast_if_small(names), F.col("handle") == F.col("_name"), "left").select(
         "handle", "tweet_language", "posts", "accounts", "first_date", "last_date",
         F.col("_name").isNotNull().alias("in_archive"),

@@ -19,7 +19,7 @@ from postlens.functions import columns as C
 from postlens.operators.lookups import broadcast_if_small, lookup_join
 from postlens.operators.numbering import number_sorted_keys
 from postlens.plans import posts as P
-from postlens.sources.stages import checkpoint_reliably
+from postlens.sources.stages import checkpoint_reliably, keep
 
 ROLLUP_KEYS = (
     "user_name",
@@ -245,13 +245,13 @@ def reply_missing_rate(kept: DataFrame) -> DataFrame:
 def first_post_per_account(kept: DataFrame) -> DataFrame:
     """The whole first record of each screen name in file order.
 
-    First positions are found without the text. Only the records at these positions are then grouped, so that one
-    delivered twice counts once.
+    First positions are found without the text and saved, one short row per account. Only the records at these positions
+    are then grouped, so that one delivered twice counts once.
     """
     cols = ("source_file", "line_no", "user_name_type", "tweet_language", "date_time", "tweet_text")
-    first = kept.groupBy(F.col("user_screen_name").alias("_name")).agg(
+    first = keep(kept.groupBy(F.col("user_screen_name").alias("_name")).agg(
         F.min(F.struct("source_file", "line_no")).alias("_place")
-    )
+    ))
     cond = (
         F.col("user_screen_name").eqNullSafe(F.col("_name"))
         & (F.col("source_file") == F.col("_place.source_file"))

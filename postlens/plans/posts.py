@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import columns as C
+from postlens.operators.lookups import BROADCAST_MAX_ROWS
 from postlens.sources import csv_documents, tables
 
 ORIGINAL = "original"
@@ -48,16 +49,23 @@ TYPED_COLUMNS = (
 class ReleaseFiles:
     """Batch and release label of each release file.
 
-    The ``release_files`` lookup (one short row per file, like a folder listing) becomes literals in the plan, so the
-    batch filter always reaches the Parquet scan.
+    File names (one short row per file, like a folder listing) become literals of the batch filter, so it always reaches
+    the Parquet scan. Labels are joined: a label then costs the same, however many files there are.
     """
 
     rows: tuple[tuple[str, str, str], ...]
+    labels: DataFrame
 
     @classmethod
     def load(cls, release_files: DataFrame) -> ReleaseFiles:
-        table = release_files.select("file_name", "batch", "dataset")
-        return cls(tuple((r.file_name, r.batch, r.dataset) for r in table.toLocalIterator()))
+        table = release_files.select("file_name", "batch", "dataset").dropDuplicates(["file_name"])
+        rows = tuple((r.file_name, r.batch, r.dataset) for r in table.toLocalIterator())
+        labels = table.select(
+            F.col("file_name").alias("_file"),
+            F.col("batch").alias("_batch"),
+            F.when(F.col("batch") == ORIGINAL, ORIGINAL).otherwise(F.col("dataset")).alias("_dataset"),
+        )
+        return cls(rows, F.broadcast(labels) if len(rows) <= BROADCAST_MAX_ROWS else labels)
 
     def files_of(self, batch: str) -> list[str]:
         return [f for f, b, _ in self.rows if b == batch]
@@ -68,14 +76,8 @@ class ReleaseFiles:
         ``dataset`` is ``original`` for the first archive and the release label
         of the file otherwise.
         """
-        batch: Column = F.lit(None).cast("string")
-        dataset: Column = F.lit(None).cast("string")
-        if self.rows:
-            f = F.col(file_col)
-            labels = [(name, b, ORIGINAL if b == ORIGINAL else d) for name, b, d in self.rows]
-            batch = F.try_element_at(F.create_map(*[F.lit(x) for r in labels for x in r[:2]]), f)
-            dataset = F.try_element_at(F.create_map(*[F.lit(x) for r in labels for x in (r[0], r[2])]), f)
-        return df.withColumn("batch", batch).withColumn("dataset", dataset)
+        labelled = df.join(self.labels, F.col(file_col) == F.col("_file"), "left")
+        return labelled.withColumns({"batch": F.col("_batch"), "dataset": F.col("_dataset")}).drop("_file", "_batch", "_dataset")
 
 
 def type_posts(raw: DataFrame, files: ReleaseFiles) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -55,7 +56,21 @@ def test_batch_filter_reaches_the_scan(spark, small_dir, capsys):
 
 
 def test_typed_posts_are_not_shuffled(spark, small_dir, capsys):
-    assert "Exchange" not in _plan(Q.typed_posts(spark, small_dir), capsys)
+    plan = _plan(Q.typed_posts(spark, small_dir), capsys)
+    posts = plan[plan.index("== Physical Plan =="):plan.index("BroadcastExchange")]  # the labels are what is broadcast
+    assert not re.search(r"(?<!Broadcast)Exchange", posts), plan
+
+
+def test_labels_cost_the_same_for_many_files(spark, small_dir, capsys):
+    """No list of files grows inside an expression that is evaluated for every post."""
+    files = spark.range(5000).selectExpr("concat('file_', id, '.csv') as file_name", "'new' as batch", "'r' || id % 7 as dataset")
+    many = P.ReleaseFiles.load(files)
+    posts = spark.range(20000).selectExpr("concat('file_', id % 6000, '.csv') as source_file")
+    labelled = many.label_columns(posts)
+    assert labelled.where("dataset is not null").count() == 20000 - 1000 * 3
+    plan = _plan(labelled, capsys)
+    assert "BroadcastHashJoin" in plan
+    assert "file_4999" not in plan
 
 
 def test_text_is_not_sorted_or_tripled(spark, small_dir, capsys):
