@@ -22,6 +22,7 @@ from postlens.plans import merging as M
 from postlens.plans import posts as P
 from postlens.plans import reports as R
 from postlens.plans import samples as S
+from postlens.plans import sharing as SH
 from postlens.plans import themes as TH
 from postlens.sources import csv_documents, csv_files, stages, tables
 
@@ -182,6 +183,31 @@ def export_combined(days: DataFrame, out_dir: str) -> tuple[DataFrame, JobOutput
     return stages.read_run(days.sparkSession, path), JobOutput(run_id, {"export_combined": path})
 
 
+def export_anonymised(days: DataFrame, out_dir: str, secret: str) -> tuple[DataFrame, JobOutput]:
+    """Write the combined table without any handle, and apart from it the list of screen names and their new names.
+
+    ``secret`` decides the order of the new names. Without it and the list, they can't be traced back.
+    """
+    run_id = stages.new_run_id()
+    found, names = SH.anonymised(days, secret)
+    paths = {
+        "export_anonymised": stages.write_stage(found, f"{out_dir}/export_anonymised", run_id),
+        "new_names": stages.write_stage(names, f"{out_dir}/new_names", run_id),
+    }
+    return stages.read_run(days.sparkSession, paths["export_anonymised"]), JobOutput(run_id, paths)
+
+
+def export_term_matrix(posts: DataFrame, out_dir: str) -> tuple[DataFrame, JobOutput]:
+    """Write how often each account uses each term per day and language, and the vocabulary with its document counts."""
+    run_id = stages.new_run_id()
+    matrix, vocabulary = SH.term_matrix(posts)
+    paths = {
+        "term_matrix": stages.write_stage(matrix, f"{out_dir}/term_matrix", run_id),
+        "vocabulary": stages.write_stage(vocabulary, f"{out_dir}/vocabulary", run_id),
+    }
+    return stages.read_run(posts.sparkSession, paths["term_matrix"]), JobOutput(run_id, paths)
+
+
 def sample_and_export(days: DataFrame, out_dir: str) -> tuple[DataFrame, JobOutput]:
     """Draw the three samples and write the four de-identified exports, each its own table."""
     spark = days.sparkSession

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from postlens.functions import columns as C
 from postlens.plans import accounts as ACC
 from postlens.plans import audits as A
+from postlens.plans import campaigns as CAM
 from postlens.plans import cleaning as CL
+from postlens.plans import coordination as CO
 from postlens.plans import jobs as J
 from postlens.plans import merging as M
 from postlens.plans import posts as P
@@ -156,6 +158,28 @@ def link_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ACC.link_sharing_groups(M.Pipeline(spark, data_dir).kept_all())
 
 
+def posting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working sessions of every account over all releases, split at pauses of more than an hour."""
+    return CO.posting_sessions(M.Pipeline(spark, data_dir).kept_all())
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which the accounts pushed a hashtag far more than usual."""
+    return CAM.hashtag_bursts(M.Pipeline(spark, data_dir).kept_all())
+
+
+def interaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What made posts draw interactions: a regression over all cleaned posts."""
+    batches = M.Pipeline(spark, data_dir)
+    return CAM.interaction_model(batches.batch(P.ORIGINAL).clean_posts().unionByName(batches.batch(P.NEW).clean_posts()))
+
+
+def export_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term counts per account, day and language, ready for topic models."""
+    matrix, _ = J.export_term_matrix(M.Pipeline(spark, data_dir).kept_all(), _job_dir(spark, "export_term_matrix"))
+    return matrix
+
+
 def account_day_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main theme of every account-day, from themes learned per language."""
     themes, _ = J.account_day_themes(_days(spark, data_dir), _job_dir(spark, "account_day_themes"))

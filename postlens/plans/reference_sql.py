@@ -482,6 +482,35 @@ SELECT tweetid, source_file, dataset, user_screen_name, user_reported_location,
 FROM versions v
 QUALIFY tweetid IS NULL OR row_number() OVER (
   PARTITION BY tweetid ORDER BY released DESC NULLS LAST, source_file DESC, line_no DESC) = 1"""
+POSTING_SESSIONS_SQL = PIPELINE + """, steps AS (
+  SELECT user_screen_name, date_time, tweet_language,
+    CASE WHEN date_time <= lag(date_time) OVER w + INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM kept WHERE user_screen_name IS NOT NULL AND date_time IS NOT NULL
+  WINDOW w AS (PARTITION BY user_screen_name ORDER BY date_time)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_screen_name ORDER BY date_time) AS session FROM steps
+)
+SELECT user_screen_name, min(date_time) AS session_start, max(date_time) AS session_end,
+  count(*) FILTER (WHERE tweet_language = 'en') AS posts_en, count(*) FILTER (WHERE tweet_language = 'ru') AS posts_ru
+FROM numbered GROUP BY user_screen_name, session"""
+
+EXPORT_TERM_MATRIX_SQL = PIPELINE + """, texts AS (
+  SELECT user_screen_name, date, tweet_language,
+    regexp_replace(regexp_replace(tweet_text, 'https?://[^ \\t\\r\\n"]+', ' ', 'g'), '@[A-Za-z0-9_]*', ' ', 'g') AS text
+  FROM kept WHERE tweet_text IS NOT NULL
+), counts AS (
+  SELECT user_screen_name, date, tweet_language, lower(term) AS term, count(*) AS n
+  FROM (SELECT *, unnest(regexp_extract_all(text, '\\p{L}+')) AS term FROM texts) GROUP BY ALL
+), sizes AS (
+  SELECT tweet_language, count(*) AS documents
+  FROM (SELECT DISTINCT user_screen_name, date, tweet_language FROM texts) GROUP BY ALL
+), vocabulary AS (
+  SELECT tweet_language, term FROM counts JOIN sizes USING (tweet_language)
+  GROUP BY ALL HAVING count(*) >= 10 AND count(*) <= any_value(documents) / 2
+)
+SELECT user_screen_name, date, tweet_language, term, n FROM counts JOIN vocabulary USING (tweet_language, term)"""
+
+
 ACCOUNT_LIFECYCLES_SQL = PIPELINE + """, gaps AS (
   SELECT user_screen_name, date, date - lag(date) OVER (PARTITION BY user_screen_name ORDER BY date) AS gap
   FROM (SELECT DISTINCT user_screen_name, date FROM kept WHERE date IS NOT NULL)
@@ -549,6 +578,8 @@ def all_queries() -> dict[str, str]:
         "current_posts": CURRENT_POSTS_SQL,
         "link_sharing_groups": LINK_SHARING_GROUPS_SQL,
         "account_lifecycles": ACCOUNT_LIFECYCLES_SQL,
+        "posting_sessions": POSTING_SESSIONS_SQL,
+        "export_term_matrix": EXPORT_TERM_MATRIX_SQL,
         "amplified_handles": AMPLIFIED_HANDLES_SQL,
         "language_focus_by_followers": LANGUAGE_FOCUS_BY_FOLLOWERS_SQL,
         "stream_csv_release_ingest": STREAM_CSV_RELEASE_INGEST_SQL,
