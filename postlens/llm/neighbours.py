@@ -68,10 +68,11 @@ class PrefixForest:
         begins = ends = low[:, 0]
         while True:
             depth = min(int(np.searchsorted(sizes, enough)), BITS)
-            found = np.zeros(len(vectors), bool)
-            for rows, begin, end, old, new in zip(self.rows, low[:, depth], begins, ends, high[:, depth], strict=True):
-                found[rows[begin:end]] = True  # what the longer prefixes matched lies in between
-                found[rows[old:new]] = True
+            found = np.full(len(vectors), depth == BITS)  # the empty prefix matches all
+            if depth < BITS:
+                for rows, begin, end, old, new in zip(self.rows, low[:, depth], begins, ends, high[:, depth], strict=True):
+                    found[rows[begin:end]] = True  # what the longer prefixes matched lies in between
+                    found[rows[old:new]] = True
             begins, ends = low[:, depth], high[:, depth]
             new = np.flatnonzero(found & ~seen)
             seen[new] = True
