@@ -2,7 +2,8 @@
 
 Line hashes are range-partitioned by hash and document, and sorted by position within a document, so a line that
 a third of all documents hold is spread over many tasks. The first occurrence of a line in each document streams out
-of that order; a count with partial sums finds the repeated lines. What comes back to a document is not text but a
+of that order; a count with partial sums finds the repeated lines. The few most common ones are broadcast, so no task
+gets all places of one line. What comes back to a document is not text but a
 compressed bitmap: 64 lines a word, only for words with dropped lines.
 """
 
@@ -15,6 +16,8 @@ from postlens.llm.common import WHITE_SPACE, ascii_lower, read_table
 from postlens.sources.stages import keep
 
 LINE = ["hash", "hash2"]
+#: A line is common if more than one in this many lines is equal to it. There are never more common lines than this.
+MOST_COMMON = 200_000
 
 
 def split_lines(text: Column) -> Column:
@@ -36,14 +39,20 @@ def dropped_lines(documents: DataFrame, min_length: int = 40, min_documents: int
     A line is dropped if its key has at least `min_length` characters, is found in at least `min_documents`
     documents, and the document isn't the one with the largest doc_id among them.
     """
-    placed = keep(line_hashes(documents, min_length)).repartitionByRange(*LINE, "doc_id")
+    placed = keep(line_hashes(documents, min_length))
     in_document = F.row_number().over(Window.partitionBy(*LINE, "doc_id").orderBy("pos"))
-    placed = placed.withColumn("first", in_document == 1)
-    repeated = (placed.where("first").groupBy(*LINE)
-                .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-                .where(F.col("documents") >= min_documents).drop("documents"))
+    in_order = placed.repartitionByRange(*LINE, "doc_id").withColumn("first", in_document == 1)
+    repeated = keep(in_order.groupBy(*LINE)
+                    .agg(F.count_if("first").alias("documents"), F.count("*").alias("lines"), F.max("doc_id").alias("keeper"))
+                    .where(F.col("documents") >= min_documents))
+    # Lines with more than their share of all lines are few, so they are looked up without moving anything. The others
+    # are spread evenly by their hash.
+    common = F.col("lines") > placed.count() / MOST_COMMON
+    looked_up = F.broadcast(repeated.where(common).select(*LINE, "keeper"))
+    found = placed.join(looked_up, LINE).union(
+        placed.join(looked_up, LINE, "left_anti").join(repeated.where(~common).select(*LINE, "keeper"), LINE))
     bit = F.expr("shiftleft(1L, pos % 64)")
-    words = (placed.join(repeated, LINE).where(F.col("doc_id") != F.col("keeper"))
+    words = (found.where(F.col("doc_id") != F.col("keeper"))
              .groupBy("doc_id", F.expr("pos div 64").alias("word")).agg(F.bit_or(bit).alias("bits")))
     return words.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
