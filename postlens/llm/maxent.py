@@ -33,6 +33,9 @@ OTHERS, CLASS_BITS = OUTCOMES - 1, np.uint64(OUTCOMES - 1)
 #: Rows of the table of weights, of a block that travels as one, and tokens of a gradient step.
 ROWS, BLOCK, STEP = 1 << 16, 1 << 12, 1 << 12
 ROUNDS, RATE = 3, 0.5
+#: Bytes of text that are turned into tokens at a time, and partitions that one training task goes through at most, unless
+#: there are fewer tasks than cores.
+PART, PARTITIONS = 1 << 21, 8
 #: Words whose counts are broadcast.
 MOST_FREQUENT = 1 << 19
 #: Added to every count.
@@ -47,8 +50,8 @@ def token_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the tokens of several texts, one text after the other, and the end of each text among them."""
     buffer = b"\n".join(texts).lower()  # of bytes, this changes A-Z alone
     codes, begin, end = word_codes(buffer)
-    letters = np.frombuffer(buffer, np.uint8).astype(np.uint64) if len(codes) else np.empty(0, np.uint64)
-    endings = letters[end - 1] << np.uint64(8) | letters[np.maximum(end - 2, begin)]
+    letters = np.frombuffer(buffer, np.uint8)
+    endings = letters[end - 1].astype(np.uint64) << np.uint64(8) | letters[np.maximum(end - 2, begin)]
     codes = codes & ~CLASS_BITS | scramble(endings + np.uint64(1)) & CLASS_BITS
     stops = np.searchsorted(begin, np.cumsum([len(t) + 1 for t in texts]))
     return np.insert(codes, stops, END), stops + np.arange(1, len(texts) + 1)
@@ -179,8 +182,17 @@ def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[list[bytes]]:
+    """Texts in parts of about PART bytes, so that memory doesn't depend on the size of a batch."""
     for batch in batches:
-        yield [b"" if t is None else bytes(t) for t in batch["text"]]
+        part, size = [], 0
+        for text in batch["text"]:
+            part.append(b"" if text is None else bytes(text))
+            size += len(part[-1])
+            if size >= PART:
+                yield part
+                part, size = [], 0
+        if part:
+            yield part
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -208,8 +220,12 @@ def build_lexicon(counts: DataFrame, most: int) -> Lexicon:
 
 
 def learn_weights(documents: DataFrame, lexicon: Lexicon, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights learned from all documents. Each round takes its share of them, on as many tasks as there are cores."""
+    """Weights learned from all documents. Each round takes its share of them.
+
+    Few long tasks learn more than many short ones. There is one per core, and more only where that would be too long.
+    """
     context = documents.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, -(-documents.rdd.getNumPartitions() // PARTITIONS))
     weights, words = np.zeros((ROWS, OUTCOMES), np.float32), context.broadcast(lexicon.only_predicted())
     for number in range(rounds):
         shared = context.broadcast(weights)
@@ -221,7 +237,7 @@ def learn_weights(documents: DataFrame, lexicon: Lexicon, rounds: int = ROUNDS)
                                 for at in range(0, ROWS, BLOCK)], columns=["block", "uses", "changes"])
 
         own = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select(F.col("text").cast("binary"))
-        changes = own.coalesce(context.defaultParallelism).mapInPandas(of_batches, "block int, uses binary, changes binary")
+        changes = own.coalesce(tasks).mapInPandas(of_batches, "block int, uses binary, changes binary")
         weights = weights.copy()
         for block, change in changes.repartition("block").mapInPandas(average, "block int, changes binary").collect():
             weights[block * BLOCK:(block + 1) * BLOCK] += np.frombuffer(change, np.float32).reshape(BLOCK, OUTCOMES)
@@ -272,9 +288,11 @@ def language_model_scores(documents: DataFrame, folds: int = 10, most_frequent:
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = next(texts_of(iter([batch])))
-            if texts:
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], **score_texts(texts, *model.value)})
+            at = 0
+            for texts in texts_of(iter([batch])):
+                own = batch.iloc[at:at + len(texts)][["doc_id", "held_out"]]
+                yield own.assign(**score_texts(texts, *model.value))
+                at += len(texts)
 
     rows = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary"), held_out.alias("held_out"))
     scored = keep(rows.mapInPandas(of_batches, f"doc_id string, {SCORED}").withColumn(ROW_KEY, F.monotonically_increasing_id()))
