@@ -21,6 +21,9 @@ from postlens.llm.common import ROW_KEY, read_table, uniform, with_row_keys, wor
 from postlens.sources.stages import keep
 
 RANK_BUCKETS = 4096
+LENGTH_WEIGHT = "_length_weight"
+#: Levels of weight for each doubling.
+LEVELS = 16
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap: float) -> DataFrame:
@@ -45,6 +48,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap
         "source", "source_size", F.least(limit, F.coalesce(F.col("common") * F.col("weight"), limit)).alias("target"))
 
 
+def inclusion_rates(levels: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
+    """The rate of each source: a document's expected copies are the rate times its weight, but at most `cap`.
+
+    `levels` has one row per source and level of weight, so these windows hold few rows. If the heaviest levels reach the
+    cap, the lighter ones get what is left of the target. The rate is the one at which no further level does.
+    """
+    heaviest_first = Window.partitionBy("source").orderBy(F.desc("level"))
+    capped = F.coalesce(F.sum("size").over(heaviest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum("liked").over(heaviest_first.rowsBetween(0, Window.unboundedFollowing))
+    open_levels = levels.withColumns({"capped": capped, "rest": rest}).alias("l").join(
+        targets.alias("t"), F.col("l.source").eqNullSafe(F.col("t.source")))
+    rate = F.try_divide(F.col("target") - cap * F.col("capped"), F.col("rest"))
+    below = F.col("rate") * F.col("most") <= cap * (1 + 1e-9)
+    return open_levels.withColumn("rate", rate).groupBy(F.col("t.source").alias("from")).agg(
+        F.first("source_size").alias("source_size"), F.first("target").alias("target"),
+        F.coalesce(F.max_by("rate", F.when(below, F.col("level"))), F.lit(1e99)).alias("rate"),
+        F.coalesce(F.try_divide(F.first("target"), F.first("source_size")), F.lit(0.0)).alias("usual"))
+
+
 def ranked(facts: DataFrame, targets: DataFrame, cap: int, seed: int) -> DataFrame:
     """Certain copies (`whole`) of every document, its `rank` for one more, and the `bucket` of that rank.
 
@@ -92,13 +114,10 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float = 1.5, cap:
         if weight_column else F.lit(1.0)
     facts = keep(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("liking"),
                              (F.col(key_column) if key_column else F.monotonically_increasing_id()).alias("row")))
-    sizes = facts.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                        F.sum(F.col("size") * F.col("liking")).alias("liked"))
-    targets = source_targets(sizes.select("source", "source_size"), weights, share, cap)
-    targets = targets.alias("t").join(sizes.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source"))).select(
-        F.col("t.source").alias("from"), "t.source_size", "target",
-        F.when(F.col("liked") > 0, F.col("target") / F.col("liked")).otherwise(0.0).alias("rate"),
-        F.when(F.col("t.source_size") > 0, F.col("target") / F.col("t.source_size")).otherwise(0.0).alias("usual"))
+    levels = keep(facts.groupBy("source", F.floor(F.log2("liking") * LEVELS).alias("level")).agg(
+        F.sum("size").alias("size"), F.sum(F.col("size") * F.col("liking")).alias("liked"), F.max("liking").alias("most")))
+    sizes = levels.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = inclusion_rates(levels, source_targets(sizes, weights, share, cap), cap)
 
     drawn = ranked(facts, targets, cap, seed)
     further = F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0)
@@ -132,15 +151,24 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float = 1.5, cap:
         *([F.col("row").alias(key_column)] if key_column else []))
 
 
+def with_length_weights(documents: DataFrame) -> DataFrame:
+    """The documents with a weight that grows by one with each doubling of their length: longer ones hold more context."""
+    return documents.withColumn(LENGTH_WEIGHT, F.log2(F.coalesce(F.char_length("text"), F.lit(0)) + 2))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix all documents: sources weigh 5, 2, 1 in turn and share 150% of all words, at most two copies each."""
-    mixed = mix(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, cap=2)
+    """Mix all documents: sources weigh 5, 2, 1 in turn and share 150% of all words, at most two copies each.
+
+    Longer documents are likelier to be drawn than others of their source.
+    """
+    mixed = mix(with_length_weights(read_table(spark, data_dir, "documents")), weights=(5, 2, 1), share=1.5, cap=2,
+                weight_column=LENGTH_WEIGHT)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
     """The mix itself: every row as often as it was drawn, whether or not it has an id or shares it."""
     rows = with_row_keys(documents)
-    copies = mix(rows, weights, key_column=ROW_KEY).where("copies > 0").select(ROW_KEY, F.col("copies").alias("_times"))
+    copies = mix(with_length_weights(rows), weights, key_column=ROW_KEY, weight_column=LENGTH_WEIGHT).where("copies > 0").select(ROW_KEY, F.col("copies").alias("_times"))
     return (rows.join(copies, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
             .select(*documents.columns))

@@ -6,8 +6,10 @@ import collections
 
 import pytest
 
-from postlens.llm.common import read_table
-from postlens.llm.mixing import mix, mixed_documents, ranked
+from pyspark.sql import functions as F
+
+from postlens.llm.common import read_table, uniform
+from postlens.llm.mixing import LENGTH_WEIGHT, mix, mixed_documents, ranked, with_length_weights
 
 
 def reshared(sizes, weights, share, cap):
@@ -53,8 +55,9 @@ def test_drawn_words_come_near_their_targets(spark, data_root):
     for source, words in target.items():  # by less than one average document
         assert abs(taken[source] - words) < sizes[source] / documents_of[source]
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix(documents, (5, 2, 1)).collect()))
-    expected = sum(r.copies for r in rows)
-    assert mixed_documents(documents).count() == expected
+    weighted = mix(with_length_weights(documents), (5, 2, 1), weight_column=LENGTH_WEIGHT).collect()
+    check(weighted)
+    assert mixed_documents(documents).count() == sum(r.copies for r in weighted)
 
 
 def test_heavier_documents_are_drawn_more_often(spark, table):
@@ -65,6 +68,33 @@ def test_heavier_documents_are_drawn_more_often(spark, table):
     assert 2 < sum(heavy) / sum(light) < 4
 
 
+def test_documents_are_taken_in_the_order_of_their_odds(table):
+    """Random odds divided by inclusion odds, against a sort in plain Python. All documents have the same size."""
+    rows = [(i, "w " * 10, "ab"[i % 2]) for i in range(3000)]
+    documents = table(rows).selectExpr("*", "double(1 + doc_id % 7) as liking")
+    drawn = {r.doc_id: r for r in mix(documents, (1, 3), share=0.2, weight_column="liking").collect()}
+    lucks = {r.doc_id: r.luck for r in documents.select("doc_id", uniform("doc_id", F.lit(None).cast("long"), seed=0).alias("luck")).collect()}
+    for source in (0, 1):
+        own = [i for i in drawn if i % 2 == source]
+        target = drawn[own[0]].target
+        rate = target / sum(10 * (1 + i % 7) for i in own)
+        odds = {i: lucks[i] / (1 - lucks[i]) / (p / (1 - p)) for i in own if (p := rate * (1 + i % 7)) < 1}
+        assert len(odds) == len(own)
+        expected = sorted(own, key=odds.get)[:int(target // 10)]
+        taken = {i for i in own if drawn[i].copies}
+        assert set(expected) <= taken
+        assert len(taken) <= len(expected) + 1  # the closing document
+
+
+def test_rates_meet_their_targets_at_the_cap(table):
+    """Heavy documents stop at the cap; lighter ones make up for it."""
+    rows = [(i, "w " * 10, "a") for i in range(1000)]
+    documents = table(rows).selectExpr("*", "if(doc_id % 10 = 0, 50, 1) as liking")
+    drawn = mix(documents, (1,), share=1.1, weight_column="liking").collect()
+    assert {r.copies for r in drawn if r.doc_id % 10 == 0} == {2}
+    assert sum(r.copies for r in drawn) == 1100
+
+
 def test_ranks_fill_their_buckets_evenly_whatever_the_target(spark):
     facts = spark.range(20_000).selectExpr("id as doc_id", "id as row", "10L as size", "1.0D as liking",
                                            "element_at(array('all twice', 'nearly all', 'few', 'half'), int(id % 4) + 1) as source")
