@@ -3,7 +3,8 @@
 Three kinds are always reported: assignments such as `password=...`, access key ids, and long hexadecimal strings.
 A fourth, any long token that mixes cases and digits, is too common in examples and sample files to report by its
 form alone. Ownership decides: candidate hashes are counted by the distinct owners and repositories that hold them
-over the whole corpus, and a token is reported only if few owners have it. Values never leave the first step; later
+over the whole corpus. A token is reported only if few owners have it, and these keep it in few repositories: a live
+credential is not copied all over an owner's texts, an example is. Values never leave the first step; later
 steps see their hashes.
 """
 
@@ -39,12 +40,13 @@ def _matches(text: Column, order: int, pattern: str, group: int, least: int) ->
 
 
 def find_secrets(documents: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 most_owners: int = 1) -> DataFrame:
+                 most_owners: int = 1, most_repositories: int = 20) -> DataFrame:
     """Secrets per document: doc_id and `spans`, an array of (start, kind, end, owners, repositories).
 
     `kind` numbers the entries of KINDS; positions count code points and `end` is exclusive. `owners` and
     `repositories` say how many distinct ones hold the same value anywhere; a row without an owner counts as owned by
-    one unknown owner. Tokens are listed only if at most `most_owners` owners have them and no other span overlaps.
+    one unknown owner. Tokens are listed only if at most `most_owners` owners have them in at most `most_repositories`
+    repositories, and no other span overlaps.
     NULL and empty texts have no spans. Repeated rows are reported each. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
@@ -68,7 +70,7 @@ def find_secrets(documents: DataFrame, owner: str = "source", repository: str =
     token, base = list(KINDS).index("token"), lambda s: s["kind"] < len(BASE_KINDS)
     firm = F.filter("spans", base)
     free = F.filter("spans", lambda s: base(s) | (
-        (s["kind"] == token) & (s["owners"] <= most_owners)
+        (s["kind"] == token) & (s["owners"] <= most_owners) & (s["repositories"] <= most_repositories)
         & ~F.exists(firm, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
     return scanned.select("row", "doc_id").join(spans, "row", "left").select(
         "doc_id", F.coalesce(free, F.filter("spans", base), F.array()).alias("spans"))
