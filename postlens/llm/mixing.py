@@ -169,6 +169,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
     """The mix itself: every row as often as it was drawn, whether or not it has an id or shares it."""
     rows = with_row_keys(documents)
-    copies = mix(with_length_weights(rows), weights, key_column=ROW_KEY, weight_column=LENGTH_WEIGHT).where("copies > 0").select(ROW_KEY, F.col("copies").alias("_times"))
+    drawn = mix(with_length_weights(rows), weights, key_column=ROW_KEY, weight_column=LENGTH_WEIGHT)
+    copies = drawn.where("copies > 0").select(ROW_KEY, F.col("copies").alias("_times"))
     return (rows.join(copies, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
             .select(*documents.columns))

@@ -133,7 +133,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, count: int = 20)
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         # Both sides come from one table. New aliases keep their columns apart when Spark drops unused ones.
-        return rows.select(*[F.col(c).alias(c) for c in ("row", "vec_id", "embedding")], F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
+        return rows.select(*[F.col(c).alias(c) for c in ("row", "vec_id", "embedding")],
+                           F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
                            F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)")).alias(other))
 
     asked = dealt(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy("query_block", "row_block")
