@@ -99,6 +99,10 @@ class Lexicon:
         known = self.codes[at] == codes
         return np.where(known, self.counts[at], 0), np.where(known, self.places[at], OTHERS)
 
+    def priors_of(self, classes: np.ndarray) -> np.ndarray:
+        """Priors of the first step of all tokens, and then of their second."""
+        return self.priors.take(np.concatenate((np.zeros(len(classes), np.int64), classes + 1)), axis=0)
+
     def only_predicted(self) -> Lexicon:
         """The lexicon without the words that no softmax tells apart."""
         alone = self.places < OTHERS
@@ -121,7 +125,8 @@ def features(codes: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, np.nd
 
 def chances(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
     """Probability of every outcome."""
-    sums = priors + weights.take(rows[:, 0], axis=0)
+    sums = weights.take(rows[:, 0], axis=0)
+    sums += priors
     for column in range(1, rows.shape[1]):
         sums += weights.take(rows[:, column], axis=0)
     np.exp(np.minimum(sums, 80, out=sums), out=sums)
@@ -157,14 +162,17 @@ def train(weights: np.ndarray, texts: Iterator[list[bytes]], lexicon: Lexicon, r
             end = min(len(codes), begin + STEP)
             rows, classes = features(codes, begin, end)
             outcomes = np.concatenate((classes, lexicon.find(codes[begin:end])[1]))
-            slopes = -chances(weights, rows, lexicon.priors[np.concatenate((np.zeros(end - begin, np.int64), classes + 1))])
+            slopes = chances(weights, rows, lexicon.priors_of(classes))
+            np.negative(slopes, out=slopes)
             slopes[np.arange(len(slopes)), outcomes] += 1
             order = np.argsort(rows, axis=None, kind="stable")
             used, first, times = np.unique(rows.ravel()[order], return_index=True, return_counts=True)
             sums = sums_of_groups(slopes, order // rows.shape[1], first, times)
             uses[used] += times
             spent[used] += np.einsum("ij,ij->i", sums, sums)
-            weights[used] += sums * (rate / np.sqrt(spent[used]))[:, None]
+            sums *= (rate / np.sqrt(spent[used]))[:, None]
+            sums += weights.take(used, axis=0)
+            weights[used] = sums
     return weights, uses
 
 
@@ -255,8 +263,7 @@ def score_texts(texts: list[bytes], lexicon: Lexicon, weights: np.ndarray) -> di
     for begin in range(0, len(codes), STEP):
         end = min(len(codes), begin + STEP)
         rows, classes = features(codes, begin, end)
-        priors = lexicon.priors[np.concatenate((np.zeros(end - begin, np.int64), classes + 1))]
-        likely, size = chances(weights, rows, priors), np.arange(end - begin)
+        likely, size = chances(weights, rows, lexicon.priors_of(classes)), np.arange(end - begin)
         model[begin:end] += np.log10(likely[size, classes]) + np.log10(likely[size + end - begin, places[begin:end]])
     rare = np.flatnonzero(counts == 0)
     text = np.searchsorted(ends, rare, "right")
