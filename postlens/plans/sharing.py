@@ -80,7 +80,8 @@ def term_matrix(posts: DataFrame, least: int = 10, most_share: float = 0.5) -> t
     document = ("user_screen_name", "date", "tweet_language")
     texts = posts.where("tweet_text is not null").select(*document, "tweet_text")
     plain = F.regexp_replace(F.regexp_replace("tweet_text", LINK_PATTERN, " "), "@[A-Za-z0-9_]*", " ")
-    counts = keep(texts.select(*document, F.explode(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)).alias("term")).groupBy(
+    # Texts are brought together by document before they are cut up: one text is far smaller than a row for each term.
+    counts = keep(texts.repartition(*document).select(*document, F.explode(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)).alias("term")).groupBy(
         *document, F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("n")))
     documents = texts.select(*document).distinct().groupBy("tweet_language").agg(F.count(F.lit(1)).alias("all_documents"))
     vocabulary = keep(counts.groupBy("tweet_language", "term").agg(F.count(F.lit(1)).alias("documents"))
