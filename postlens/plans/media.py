@@ -2,9 +2,10 @@
 
 Comparing every post with every article is out of the question, and a post can begin anywhere in an article. Both are
 therefore filed under anchors: short byte strings that have the smallest hash of their neighbourhood. An article that
-holds a post has the anchor of the post's beginning at the same place. Articles then only look at the lengths of posts
-with that anchor, not at the posts: a stretch of an article is a quote if its digest is that of a post. A phrase that
-many posts begin with thus costs one digest per length, not one comparison per post.
+holds a post has the anchor of the post's beginning at the same place. Anchors are short, so in a large archive many posts
+share one by chance. They only tell where a post could begin in an article. The whole beginning there then has to be that
+of a post, and only the lengths of posts with this beginning are tried: a stretch of an article is a quote if its digest
+is that of a post. A phrase that many posts begin with thus costs one digest per length, not one comparison per post.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from postlens.sources.stages import keep
 
 # Bytes of an anchor.
 ANCHOR = 16
+# Rows that a task collects before it hands them on.
+_AT_ONCE = 500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,15 +33,21 @@ def even_space(text: Column) -> Column:
     return F.regexp_replace(text, r"[ \t\r\n]+", " ")
 
 
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width`` bytes from each place on, along the last axis."""
+    count = data.shape[-1] - width + 1
+    hashes = np.zeros((*data.shape[:-1], count), np.uint64)
+    for place in range(width):
+        hashes = hashes * _MULTIPLIER + data[..., place:place + count]
+    return (hashes ^ (hashes >> np.uint64(29))) * _MULTIPLIER
+
+
 def anchors(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the anchors of a text. Every stretch of ``least`` bytes holds at least one."""
     count = len(text) - ANCHOR + 1
     if len(text) < least:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    data, hashes = np.frombuffer(text, np.uint8).astype(np.uint64), np.zeros(count, np.uint64)
-    for place in range(ANCHOR):
-        hashes = hashes * _MULTIPLIER + data[place:place + count]
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * _MULTIPLIER
+    hashes = _hashes(np.frombuffer(text, np.uint8), ANCHOR)
     reach, width, smallest = least - ANCHOR + 1, 1, hashes
     while width < reach:  # smallest of `reach` neighbours, by doubling
         step = min(width, reach - width)
@@ -51,21 +60,58 @@ def anchors(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[found].view(np.int64), found
 
 
-def _anchors_of_posts(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
-    """The first anchor of the beginning of each post, and where the post begins and ends as seen from there."""
+def _as_rows(beginnings: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(beginnings), np.uint8).reshape(len(beginnings), -1)
+
+
+def _beginnings_of_posts(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    """The hash of each post's beginning, its first anchor and the anchor's place, and the length of the post."""
     for batch in batches:
-        rows = []
-        for text in map(bytes, batch["body"]):
-            hashes, places = anchors(text[:least], least)
-            rows.append((int(hashes[0]), int(places[0]), len(text)))
-        yield pd.DataFrame(rows, columns=["anchor", "shift", "length"])
+        if len(batch):
+            texts = [bytes(text) for text in batch["body"]]
+            data = _as_rows([text[:least] for text in texts])
+            hashes = _hashes(data, ANCHOR)
+            shifts = hashes.argmin(axis=1)
+            yield pd.DataFrame({"anchor": hashes[np.arange(len(texts)), shifts].view(np.int64), "shift": shifts,
+                                "beginning": _hashes(data, least)[:, 0].view(np.int64), "length": [len(text) for text in texts]})
 
 
 def _anchors_of_articles(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    def together() -> pd.DataFrame:
+        rows, hashes, places = zip(*found, strict=True)
+        return pd.DataFrame({"row": np.repeat(np.array(rows, np.int64), [len(p) for p in places]),
+                             "anchor": np.concatenate(hashes), "place": np.concatenate(places)})
+
+    found, count = [], 0
     for batch in batches:
         for row, text in batch.itertuples(index=False):
-            hashes, places = anchors(bytes(text), least)
-            yield pd.DataFrame({"row": row, "anchor": hashes, "place": places})
+            found.append((row, *anchors(bytes(text), least)))
+            count += len(found[-1][1])
+            if count >= _AT_ONCE:
+                yield together()
+                found, count = [], 0
+    if found:
+        yield together()
+
+
+def _beginnings_of_articles(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    """Hashes of what stands at the places of an article where a post could begin."""
+    def together() -> pd.DataFrame:
+        return pd.DataFrame({"row": rows, "begin": places, "beginning": _hashes(_as_rows(found), least)[:, 0].view(np.int64)})
+
+    rows, places, found = [], [], []
+    for batch in batches:
+        for row, text, begins in batch.itertuples(index=False):
+            text = bytes(text)
+            begins = [begin for begin in begins.tolist() if begin + least <= len(text)]
+            rows += [row] * len(begins)
+            places += begins
+            found += [text[begin:begin + least] for begin in begins]
+            if len(found) >= _AT_ONCE:
+                yield together()
+                rows, places, found = [], [], []
+    if found:
+        yield together()
 
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,12 +135,19 @@ def posts_in_news(posts: DataFrame, articles: DataFrame, least: int = 40) -> Dat
     usable = posts.where("tweet_text is not null").withColumn("_even", F.trim(even_space(F.col("tweet_text")))).where(
         F.char_length("_even") >= least)
     texts = usable.select(F.col("_even").cast("binary").alias("body")).distinct()
-    shapes = keep(texts.mapInPandas(lambda b: _anchors_of_posts(b, least), "anchor long, shift int, length int").distinct())
+    shapes = keep(texts.mapInPandas(
+        lambda b: _beginnings_of_posts(b, least), "anchor long, shift int, beginning long, length int").distinct())
+    shifts = keep(shapes.select("anchor", "shift").distinct())
+    lengths = keep(shapes.select("beginning", "length").distinct())
     news = keep(articles.select(F.monotonically_increasing_id().alias("row"), "source",
                                 even_space(F.coalesce("text", F.lit(""))).cast("binary").alias("body")))
     placed = news.select("row", "body").mapInPandas(lambda b: _anchors_of_articles(b, least), "row long, anchor long, place int")
-    stretches = placed.join(broadcast_if_small(shapes), "anchor").where("place >= shift").groupBy("row").agg(
-        F.collect_set(F.struct((F.col("place") - F.col("shift")).alias("begin"), "length")).alias("stretches"))
+    begins = placed.join(broadcast_if_small(shifts), "anchor").where("place >= shift").groupBy("row").agg(
+        F.collect_set(F.col("place") - F.col("shift")).alias("begins"))
+    begun = news.join(begins, "row").select("row", "body", "begins").mapInPandas(
+        lambda b: _beginnings_of_articles(b, least), "row long, begin int, beginning long")
+    stretches = begun.join(broadcast_if_small(lengths), "beginning").groupBy("row").agg(
+        F.collect_set(F.struct("begin", "length")).alias("stretches"))
     quoted = news.join(stretches, "row").select("row", "body", "stretches").mapInPandas(_digests, "row long, digest binary")
     counts = quoted.join(news.select("row", "source"), "row").groupBy("digest").agg(
         F.count(F.lit(1)).alias("articles"), F.count_distinct("source").alias("outlets"))

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from postlens.plans import media
 from postlens.plans.media import anchors, posts_in_news
 
 
@@ -49,3 +50,21 @@ def test_quotes_are_found(spark):
                           spark.createDataFrame(articles, "text string, source string")).collect()
     assert {r.tweetid: (r.articles, r.outlets) for r in found} == expected
     assert len(expected) > 30
+
+
+def test_posts_with_a_common_phrase_are_not_tried_for_each_other(spark, monkeypatch):
+    """Posts that only share a phrase near their beginning don't add to what is tried in an article."""
+    rnd = random.Random(5)
+    posts = [(i, "u", f"{i:05d} the very same words in all of them {'x' * rnd.randrange(200)}") for i in range(400)]
+    tried, digests = spark.sparkContext.accumulator(0), media._digests
+
+    def counted(batches):
+        for batch in batches:
+            tried.add(sum(map(len, batch["stretches"])))
+            yield from digests(iter([batch]))
+
+    monkeypatch.setattr(media, "_digests", counted)
+    found = posts_in_news(spark.createDataFrame(posts, "tweetid long, user_screen_name string, tweet_text string"),
+                          spark.createDataFrame([(" ".join(p[2] for p in posts[:100]), "a")], "text string, source string"))
+    assert {r.tweetid for r in found.collect()} == set(range(100))
+    assert 100 <= tried.value < 1000
