@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.sources.stages import keep
 
+# Matches that one task finds or adds up, about.
+MATCHES_PER_TASK = 1_000_000
 # Chance that a reader goes on to a retweeted account instead of any account.
 DAMPING = 0.85
 # Largest change of all influences together at which the ranking counts as settled.
@@ -43,22 +47,30 @@ def synchronised_posts(posts: DataFrame, within_minutes: int = 5) -> DataFrame:
 
     Time is cut into slices as long as the limit. A post only meets posts with its text in its own slice and the next
     one, so a text that half of the archive repeats is spread over as many tasks as it has slices. Texts are compared by
-    their SHA-256 digests, which keeps long ones out of the join.
+    their SHA-256 digests, which keeps long ones out of the join. Far more matches than posts can come out of it, so the
+    number of tasks follows from the matches that the posts of the slices can have, not from the size of the posts.
     """
     limit = within_minutes * 60_000_000
-    known = posts.where("account is not null and time is not null and text is not null").select(
+    known = keep(posts.where("account is not null and time is not null and text is not null").select(
         "account", F.unix_micros(F.col("time").cast("timestamp")).alias("at"), F.unhex(F.sha2("text", 256)).alias("text")
-    ).distinct()
+    ).distinct())
     piece = F.floor(F.col("at") / limit)
-    first = known.select("account", "at", "text", F.explode(F.array(piece, piece + 1)).alias("slice")).alias("p")
-    second = known.withColumn("slice", piece).alias("q")
+    # Two neighbouring slices have at most half as many matches as the squares of their posts add up to.
+    squares = known.groupBy("text", piece).agg(F.count(F.lit(1)).cast("double").alias("n")).agg(F.sum(F.col("n") * F.col("n")))
+    matches = 1.5 * (squares.first()[0] or 0)
+    tasks = max(known.sparkSession.sparkContext.defaultParallelism, math.ceil(matches / MATCHES_PER_TASK))
+    first = known.select("account", "at", "text", F.explode(F.array(piece, piece + 1)).alias("slice")).repartition(
+        tasks, "text", "slice").alias("p")
+    second = known.withColumn("slice", piece).repartition(tasks, "text", "slice").alias("q")
     follows = F.expr("q.at > p.at or (q.at = p.at and q.account > p.account)")
     found = first.join(second, ["text", "slice"]).where(
         follows & (F.col("q.at") - F.col("p.at") <= limit) & (F.col("p.account") != F.col("q.account")))
     leads = (F.col("p.account") < F.col("q.account")) & (F.col("p.at") < F.col("q.at"))
-    by_text = found.groupBy(
-        F.least("p.account", "q.account").alias("account_a"), F.greatest("p.account", "q.account").alias("account_b"), "text"
+    by_slice = found.groupBy(
+        F.least("p.account", "q.account").alias("account_a"), F.greatest("p.account", "q.account").alias("account_b"), "text", "slice"
     ).agg(F.count(F.lit(1)).alias("matches"), F.count_if(leads).alias("a_first"))
+    by_text = by_slice.repartition(tasks, "account_a", "account_b").groupBy("account_a", "account_b", "text").agg(
+        F.sum("matches").alias("matches"), F.sum("a_first").alias("a_first"))
     return by_text.groupBy("account_a", "account_b").agg(
         F.sum("matches").alias("matches"), F.count(F.lit(1)).alias("texts"), F.sum("a_first").alias("a_first"))
 

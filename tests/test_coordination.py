@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from postlens.plans import coordination
 from postlens.plans.coordination import posting_sessions, retweet_influence, synchronised_posts
 
 START = dt.datetime(2016, 3, 1)
@@ -43,6 +45,16 @@ def test_synchronised_posts(spark):
         pair: (n, len(texts), first) for pair, (n, texts, first) in expected.items()}
 
 
+def test_tasks_are_sized_by_matches(spark, monkeypatch):
+    """Few posts with very many matches are spread over more tasks than their size would ask for."""
+    monkeypatch.setattr(coordination, "MATCHES_PER_TASK", 1000, raising=False)
+    rows = [(account, START + dt.timedelta(minutes=account % 40), "hot text") for account in range(600)]
+    found = synchronised_posts(spark.createDataFrame(rows, "account long, time timestamp, text string"))
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == sum(abs(a % 40 - b % 40) <= 5 for a in range(600) for b in range(a))
+    assert max(sizes) < 2000
+
+
 def influence_by_matrix(rows):
     """The long-run shares from a dense matrix."""
     times = Counter((a, s) for a, s in rows if a is not None and s is not None and a != s)
