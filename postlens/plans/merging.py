@@ -118,7 +118,10 @@ class Pipeline:
         return self.batch(P.ORIGINAL).kept.unionByName(self.batch(P.NEW).kept)
 
     def combined(self) -> DataFrame:
-        rolled, presence = release_parts(self.kept_all())
+        # The posts are read and typed once: every kept post lies in some rollup row, so the language presence is taken
+        # from the saved rollup.
+        rolled = stages.keep(CL.rollup_by_screen_name(self.kept_all(), extra_keys=("batch",)))
+        presence = CL.language_presence(rolled, ("batch", "dataset", "user_screen_name"))
         return combine_parts(rolled, presence, self.bands())
 
 

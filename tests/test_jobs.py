@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from postlens.plans import cleaning as CL
 from postlens.plans import jobs as J
 from postlens.plans import merging as M
 from postlens.plans import queries as Q
@@ -81,3 +82,12 @@ def test_retracted_accounts_leave_no_trace(spark, small_dir):
     assert removed + left.count() == days.count()
     again, _ = J.retract_accounts(left, names, out)
     assert rows_of(again.toPandas()) == rows_of(left.toPandas())
+
+
+def test_merging_reads_the_raw_posts_once(spark, small_dir, monkeypatch):
+    """The languages of accounts come from the saved rollup, not from the raw posts again."""
+    sources, presence = [], CL.language_presence
+    monkeypatch.setattr(CL, "language_presence", lambda kept, *keys: sources.extend(kept.inputFiles()) or presence(kept, *keys))
+    M.merge_releases(spark, small_dir)
+    assert sources
+    assert not [path for path in sources if "posts_raw" in path or "release_csv" in path]
